@@ -245,3 +245,17 @@ SELECT files, total_bytes,
        CASE WHEN total_bytes >= 1000000000 THEN 'GB' WHEN total_bytes >= 1000000 THEN 'MB' ELSE 'B' END AS unit
 FROM a
 """
+
+
+def check_not_empty(tables: dict) -> DataFrame:
+    """One row per table: (checked, rows, passed = rows > 0)."""
+    parts = [df.agg(F.lit(name).alias("checked"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("rows") > 0)
+
+
+def output_checks_job(spark, root: str) -> DataFrame:
+    from papyra.operators.features import gold_from_tables
+    return check_not_empty({"gold": gold_from_tables(spark, root), "files": Tables(spark, root).files})
