@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papyra.operators.topk import top_n
 from papyra.sources.tables import Tables
 
 
@@ -59,8 +58,8 @@ def status_counts(log: DataFrame) -> DataFrame:
 def latest_run_stages(log: DataFrame) -> DataFrame:
     rows = latest_run_rows(log)
     cols = ["id", "stage_name", "component", "processed_records", "duration_sec", "status", "created_at"]
-    n = 1 << 30
-    return top_n(rows, n, [F.col("created_at").desc(), F.col("id").desc()], cols)
+    w = Window.orderBy(F.col("created_at").desc(), F.col("id").desc())
+    return rows.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
 
 
 def stage_trend(log: DataFrame) -> DataFrame:

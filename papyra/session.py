@@ -20,11 +20,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "papyra",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume: UTC and AQE on."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume: UTC and AQE on.
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -73,3 +77,9 @@ def ensure_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def checkpointed(df):
+    """Reliably checkpoint a DataFrame to the shared checkpoint folder (cuts its lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
