@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from papyra.session import ship_package
+
 PROJECT_TABLES = (
     "papers", "authors", "versions", "harvest_pages", "paper_index", "companies",
     "landed_files", "source_posts", "files", "logs", "changes", "stage_runs",
@@ -16,6 +18,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 
