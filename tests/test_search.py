@@ -78,3 +78,16 @@ def test_search_papers_matches_brute_force(spark, sf001):
         hits = sorted((r for r in rs if r["rank"] is not None), key=lambda r: r["rank"])
         assert [h.paper_id for h in hits] == [p for p, _ in ranked]
         assert all(h.score == pytest.approx(s, rel=1e-9) for h, (_, s) in zip(hits, ranked))
+
+
+def test_company_pages_continue_the_ranking(spark, sf001):
+    logs, companies = read_table(spark, sf001, "logs"), read_table(spark, sf001, "companies")
+    whole = S.search_companies(logs, companies, k=20).collect()
+    second = S.search_companies(logs, companies, k=10, page=2).collect()
+    want = {(r.query_id, r.rank, r.company_id) for r in whole if r.rank is not None and r.rank > 10}
+    got = {(r.query_id, r.rank, r.company_id) for r in second if r.rank is not None}
+    assert got == want
+    totals = {r.query_id: r.total_hits for r in whole}
+    assert {r.query_id: r.total_hits for r in second} == totals
+    short = {q for q, t in totals.items() if t <= 10}
+    assert all(r.rank is None for r in second if r.query_id in short)
