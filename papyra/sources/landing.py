@@ -21,6 +21,7 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()),
 ])
 _BATCH = 10_000
+EPOCH = "1970-01-01 00:00:00"  # parsed as timestamp_ntz: UTC wall time, whatever the session zone
 
 
 def _lister(recursive: bool):
@@ -58,6 +59,6 @@ def scan_files(spark: SparkSession, folder: str, recursive: bool = False,
     files = entries.where(~F.col("is_dir"))
     return files.select(
         F.element_at(F.split("path", "/"), -1).alias("filename"),
-        F.timestamp_micros(F.floor(F.col("mtime_ns") / 1000)).cast("timestamp_ntz").alias("mtime"),
+        F.timestamp_add("MICROSECOND", F.expr("mtime_ns div 1000"), F.to_timestamp_ntz(F.lit(EPOCH))).alias("mtime"),
         F.col("size").cast("bigint").alias("size"),
         "path")

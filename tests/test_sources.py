@@ -65,3 +65,20 @@ def test_models_round_trip(spark):
     assert np.array_equal(back["sigma"], models["sigma"])
     assert np.array_equal(back["centers"], models["centers"])
     assert back["params"] == {"num_features": NUM_FEATURES, "with_mean": False, "with_std": True}
+
+
+def test_listing_times_are_exact_and_zone_free(spark):
+    folder = tempfile.mkdtemp(prefix="papyra-land-")
+    for i in range(300):
+        with open(os.path.join(folder, f"f{i}.txt"), "w") as f:
+            f.write("x" * i)
+    want = _expected(folder, False)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            listing = scan_files(spark, folder)
+            assert str(listing.schema["mtime"].dataType) == "TimestampNTZType()"
+            assert {r.filename: (r.mtime, r.size) for r in listing.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
