@@ -40,7 +40,7 @@ def text_blocks(texts: Sequence[str], limit: int = 1 << 21) -> Iterator[tuple[in
 
 def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[Sequence]], results: str) -> DataFrame:
     """``df`` without ``column``, beside what ``compute`` makes of a batch's values of that column:
-    one sequence for each of the ``results`` (a schema string).  Other columns pass through as they are,
+    one sequence or Arrow array for each of the ``results`` (a schema string).  Other columns pass through as they are,
     nulls and large integers included."""
     kept = [c for c in df.columns if c != column]
     new = StructType.fromDDL(results)
@@ -50,7 +50,7 @@ def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = compute(batch.column(column).to_pylist())
-            arrays = [pa.array(values, kind.type) for values, kind in zip(made, kinds)]
+            arrays = [values if isinstance(values, pa.Array) else pa.array(values, kind.type) for values, kind in zip(made, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + arrays, names=schema.names)
 
     return df.mapInArrow(run, schema)
