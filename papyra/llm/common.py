@@ -38,11 +38,11 @@ def text_blocks(texts: Sequence[str], limit: int = 1 << 21) -> Iterator[tuple[in
         yield start, len(texts)
 
 
-def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[Sequence]], results: str) -> DataFrame:
-    """``df`` without ``column``, beside what ``compute`` makes of a batch's values of that column:
+def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[Sequence]], results: str, keep: bool = False) -> DataFrame:
+    """``df``, without ``column`` unless ``keep`` is set, beside what ``compute`` makes of a batch's values of that column:
     one sequence or Arrow array for each of the ``results`` (a schema string).  Other columns pass through as they are,
     nulls and large integers included."""
-    kept = [c for c in df.columns if c != column]
+    kept = [c for c in df.columns if keep or c != column]
     new = StructType.fromDDL(results)
     schema = StructType([df.schema[c] for c in kept] + new.fields)
     kinds = to_arrow_schema(new)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +42,30 @@ class PassageIndex:
     """The passages of benchmark items and their q-grams, sorted by hash."""
     items: np.ndarray
     passages: list[np.ndarray]
+    sizes: np.ndarray
     hashes: np.ndarray
     owners: np.ndarray
     offsets: np.ndarray
     edits: np.ndarray
     least: np.ndarray
-    known: np.ndarray
+    distinct: np.ndarray
+    first: np.ndarray
+    slots: np.ndarray
+
+    def entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` the index knows, and their places in ``distinct``: a table over the first
+        bits says where to begin, and almost always the first try is right."""
+        slot = self.slots[(hashes >> np.uint64(42)).astype(np.int64)]
+        at = np.flatnonzero(slot >= 0)
+        slot, wanted, found = slot[at], hashes[at], []
+        while len(at):
+            right = self.distinct[slot] == wanted
+            found.append((at[right], slot[right]))
+            on = ~right & (slot + 1 < len(self.distinct))
+            at, slot, wanted = at[on], slot[on] + 1, wanted[on]
+            on = self.distinct[slot] >> np.uint64(42) == wanted >> np.uint64(42)
+            at, slot, wanted = at[on], slot[on], wanted[on]
+        return np.concatenate([a for a, _ in found] or [at]), np.concatenate([s for _, s in found] or [at])
 
 
 def index_passages(items: Sequence[tuple[int, str | None]], edits: float = EDITS) -> PassageIndex:
@@ -67,19 +86,21 @@ def index_passages(items: Sequence[tuple[int, str | None]], edits: float = EDITS
     grams = [gram_hashes(p) for p in passages]
     hashes = np.concatenate([np.empty(0, np.uint64), *grams])
     order = np.argsort(hashes, kind="stable")
-    known = np.zeros(1 << 22, bool)
-    known[(hashes >> np.uint64(42)).astype(np.int64)] = True
-    return PassageIndex(np.array(owners, np.int64), passages, hashes[order], np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-                        np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order], budget, sizes - GRAM + 1 - GRAM * budget, known)
+    distinct, first = np.unique(hashes[order], return_index=True)
+    slots = np.full(1 << 22, -1, np.int32)
+    slots[(distinct[::-1] >> np.uint64(42)).astype(np.int64)] = np.arange(len(distinct))[::-1]
+    return PassageIndex(np.array(owners, np.int64), passages, sizes, hashes[order], np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
+                        np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order], budget, sizes - GRAM + 1 - GRAM * budget,
+                        distinct, np.append(first, len(hashes)), slots)
 
 
-def band_edits(text: np.ndarray, starts: np.ndarray, passage: np.ndarray, width: int) -> np.ndarray:
-    """Fewest edits that turn ``passage`` into a part of ``text`` whose alignment stays in the ``width``
-    diagonals from each of ``starts`` on.  ``text`` must reach far enough behind the last start."""
+def band_edits(text: np.ndarray, starts: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
+    """Fewest edits that turn each of ``passages`` (rows of one length) into a part of ``text`` whose
+    alignment stays in the ``width`` diagonals from its start on; ``text`` must reach far enough."""
     places = np.arange(width)
     cost = np.zeros((len(starts), width), np.int64)
-    for i, letter in enumerate(passage):
-        step = cost + (text[starts[:, None] + (i + places)] != letter)
+    for i in range(passages.shape[1]):
+        step = cost + (text[starts[:, None] + (i + places)] != passages[:, i:i + 1])
         step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
         cost = np.minimum.accumulate(step - places, axis=1) + places
     return cost.min(1)
@@ -97,10 +118,8 @@ def find_passages(texts: Sequence[str | None], index: PassageIndex) -> list[list
         gap = "\0" * margin
         codes = _codes(gap + gap.join(texts[a:b]) + gap)
         begins = np.cumsum([margin, *(len(t) + margin for t in texts[a:b])])
-        hashes = gram_hashes(codes)
-        at = np.flatnonzero(index.known[(hashes >> np.uint64(42)).astype(np.int64)])
-        low, high = (np.searchsorted(index.hashes, hashes[at], side) for side in ("left", "right"))
-        times = high - low
+        at, entry = index.entries(gram_hashes(codes))
+        low, times = index.first[entry], index.first[entry + 1] - index.first[entry]
         entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
         owner = index.owners[entry]
         start = np.repeat(at, times) - index.offsets[entry]  # the diagonal: where the passage would begin
@@ -112,13 +131,16 @@ def find_passages(texts: Sequence[str | None], index: PassageIndex) -> list[list
         close = shared >= index.least[owner]
         bands, owner = bands[close] // len(index.passages), owner[close]
         hits: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        for p in np.unique(owner):
-            budget = int(index.edits[p])
-            starts = np.maximum(bands[owner == p] * (budget + 1), 0)
-            least = band_edits(codes, starts, index.passages[p], 2 * (budget + 1))
-            for s, edits in zip(starts[least <= budget], least[least <= budget]):
-                text = int(np.searchsorted(begins, s + len(index.passages[p]) // 2, "right")) - 1
-                hits.setdefault((a + text, int(index.items[p])), []).append((int(p), int(edits)))
+        sizes = index.sizes[owner]
+        for size in np.unique(sizes):
+            own, starts = owner[sizes == size], bands[sizes == size]
+            budget = int(index.edits[own[0]])
+            starts = np.maximum(starts * (budget + 1), 0)
+            edits = band_edits(codes, starts, np.stack([index.passages[p] for p in own]), 2 * (budget + 1))
+            near = edits <= budget
+            texts_at = np.searchsorted(begins, starts[near] + size // 2, "right") - 1
+            for text, p, n in zip(texts_at.tolist(), own[near].tolist(), edits[near].tolist()):
+                hits.setdefault((a + text, int(index.items[p])), []).append((p, n))
         for (text, item), matches in sorted(hits.items()):
             found[text].append({"item_id": item, "passages": len({p for p, _ in matches}), "edits": min(e for _, e in matches)})
     return found
@@ -131,18 +153,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     Case and white space don't count.  Items below ``LEAST_CHARS`` characters would match anywhere and are
     left out, null ones too; null and empty documents hold nothing.  The benchmark is taken in blocks of
     about ``BLOCK_CHARS`` characters, each sent to the tasks that read the documents."""
-    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
-    blocks = -(-(benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     results = None
-    for block in range(max(blocks, 1)):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(index_passages([tuple(r) for r in rows], edits))
+    for index in _indexes(benchmark, edits):
         found = with_results(docs.select(key, text), text, lambda texts, index=index: [find_passages(texts, index.value)],
                              "found array<struct<item_id:bigint,passages:int,edits:int>>").select(key, F.inline("found"))
         results = found if results is None else results.union(found)
     return results
 
 
+def _indexes(benchmark: DataFrame, edits: float) -> Iterator[Broadcast[PassageIndex]]:
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
+    blocks = max(-(-(benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS), 1)
+    for block in range(blocks):
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(index_passages([tuple(r) for r in rows], edits))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", edits: float = EDITS) -> DataFrame:
+    """``docs`` without the rows in which ``contaminated`` finds a benchmark passage."""
+    for index in _indexes(benchmark, edits):
+        docs = with_results(docs, text, lambda texts, index=index: [[not f for f in find_passages(texts, index.value)]], "_clean boolean", keep=True).where("_clean").drop("_clean")
+    return docs
+
+
 def contaminated_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item."""
     return contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

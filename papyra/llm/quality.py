@@ -153,6 +153,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") ->
     return with_results(docs.drop("score"), text, lambda texts: [sent.value.scores(text_features(texts))], "score double")
 
 
+def good_documents(docs: DataFrame, model: AdditiveModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    scored = with_results(docs, text, lambda texts: [sent.value.scores(text_features(texts))], "_score double", keep=True)
+    return scored.where(F.col("_score") >= least).drop("_score")
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20_000) -> DataFrame:
     """Texts of ``docs`` with their mark in ``labels``, each document once for each distinct mark.
 
