@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_blocks(texts: Sequence[str], limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: Sequence[str], limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Cut a batch into ranges of about ``limit`` characters (one text at least), so that the arrays
     made from a range stay small whatever the lengths of the texts."""
     start = size = 0
@@ -38,6 +38,13 @@ def text_blocks(texts: Sequence[str], limit: int = 1 << 21) -> Iterator[tuple[in
         yield start, len(texts)
 
 
+def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``limit`` bytes in each, or one value if that is longer."""
+    for batch in batches:
+        step = max(1, batch.num_rows * limit // max(batch.column(column).nbytes, 1))
+        yield from (batch.slice(a, step) for a in range(0, batch.num_rows, step))
+
+
 def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[Sequence]], results: str, keep: bool = False) -> DataFrame:
     """``df``, without ``column`` unless ``keep`` is set, beside what ``compute`` makes of a batch's values of that column:
     one sequence or Arrow array for each of the ``results`` (a schema string).  Other columns pass through as they are,
@@ -48,7 +55,7 @@ def with_results(df: DataFrame, column: str, compute: Callable[[list], Sequence[
     kinds = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in byte_slices(batches, column):
             made = compute(batch.column(column).to_pylist())
             arrays = [values if isinstance(values, pa.Array) else pa.array(values, kind.type) for values, kind in zip(made, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + arrays, names=schema.names)

@@ -20,7 +20,7 @@ from papyra.llm.components import connected_components
 
 BLOCK_DIMS = 8
 GRID_DIMS = 2
-TILE = 4096
+TILE = 16384
 SLACK = 1e-6
 
 
