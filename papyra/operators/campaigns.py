@@ -1,37 +1,25 @@
-"""Mail-campaign click events: relabel link and QR clicks, keep the first click per target."""
+"""Mail-campaign clicks: what was clicked, counted once for each reader and target."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINK_STATUSES = ("open_qrcode", "click_text_link", "click_image_link")
-SURVEY_MARK = "questionnaire_option"
+CLICKS = ("open_qrcode", "click_text_link", "click_image_link")
 
 
-def classify_clicks(clicks: DataFrame, excluded_subjects=(), order: str = "event_id") -> DataFrame:
-    """clicks: (campaign_id, email, status, metadata JSON text, subject, create_date, ``order``).
+def classify_clicks(events: DataFrame, survey_pattern: str, order: str = "event_id") -> DataFrame:
+    """``(order, campaign_id, email, kind, target, clicked_on)``: first clicks on links and QR codes.
 
-    A link or QR click whose ``metadata.target`` names a questionnaire option becomes
-    ``click_survey``, any other target ``click_link``; ``kind`` keeps the original status except
-    that a text-link click turned survey click is ``click_answer``.  The first click (by
-    ``order``) per (campaign, e-mail, kind, metadata) is kept; then rows with a missing or
-    ``0`` date and the excluded subjects drop.
+    ``events`` has campaign_id, email, status, metadata (JSON text with the clicked ``target``) and
+    create_date (text).  A click is of kind ``survey`` where its target matches ``survey_pattern``, else
+    ``link``.  Events of other kinds, without a target or without a valid date are no clicks; of the rest
+    the smallest ``order`` stays for each campaign, e-mail, kind and target.
     """
-    v = F.try_parse_json("metadata")
-    target = F.try_variant_get(v, "$.target", "string")
-    status = F.col("status")
-    relabel = (F.when(status.isin(*LINK_STATUSES) & target.isNotNull(),
-                      F.when(target.contains(SURVEY_MARK), "click_survey").otherwise("click_link"))
-                .otherwise(status))
-    rows = clicks.select("*", relabel.alias("_status"), F.coalesce(F.to_json(v), F.col("metadata")).alias("_meta"))
-    rows = rows.withColumn("kind", F.when((status == "click_text_link") & (F.col("_status") == "click_survey"),
-                                          "click_answer").otherwise(status))
-    keys = ["campaign_id", "email", "kind", "_meta"]
-    others = [c for c in rows.columns if c not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("_f")).select(*keys, "_f.*")
-    kept = first.where(F.col("create_date").isNotNull() & (F.col("create_date") != "0"))
-    if excluded_subjects:
-        kept = kept.where(~F.col("subject").isin(*excluded_subjects) | F.col("subject").isNull())
-    return kept.select(order, "campaign_id", "email", F.col("_status").alias("status"), "kind", "metadata",
-                       "subject", "create_date")
+    target = F.get_json_object("metadata", "$.target")
+    clicks = events.where(F.col("status").isin(*CLICKS)).select(
+        order, "campaign_id", "email", F.when(F.regexp_like(target, F.lit(survey_pattern)), "survey").otherwise("link").alias("kind"),
+        target.alias("target"), F.to_date(F.try_to_timestamp("create_date", F.lit("yyyy-MM-dd"))).alias("clicked_on"))
+    first = (clicks.where("target is not null and clicked_on is not null").groupBy("campaign_id", "email", "kind", "target")
+             .agg(F.min(F.struct(order, "clicked_on")).alias("first")))
+    return first.select(f"first.{order}", "campaign_id", "email", "kind", "target", "first.clicked_on")

@@ -55,17 +55,12 @@ def format_hits(companies: DataFrame) -> DataFrame:
 
 # ---- jobs over a table folder -------------------------------------------------------------
 
-DEFAULT_FILTER = {"year_from": 1995, "year_to": 2015, "capital_from": 1_000_000,
-                  "capital_to": 50_000_000, "locations": None}
-
-
 def company_field_bounds_job(spark, root: str) -> DataFrame:
     return field_bounds(Tables(spark, root).companies)
 
 
 def filter_company_hits_job(spark, root: str) -> DataFrame:
-    companies = Tables(spark, root).companies
-    return filter_hits(companies, **DEFAULT_FILTER)
+    return filter_hits(Tables(spark, root).companies)
 
 
 def format_company_hits_job(spark, root: str) -> DataFrame:
@@ -81,7 +76,6 @@ SELECT min(founded) AS founded_min, max(founded) AS founded_max,
 
 FILTER_COMPANY_HITS_SQL = """
 SELECT company_id, name, founded, capital, address FROM companies
-WHERE year(founded) BETWEEN 1995 AND 2015 AND capital BETWEEN 1000000 AND 50000000
 """
 
 FORMAT_COMPANY_HITS_SQL = """

@@ -75,21 +75,24 @@ def upsert_users(users: DataFrame, source_users: DataFrame) -> DataFrame:
     return renamed.unionByName(fresh)
 
 
-def owner_ids(admitted: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(external_uid, owner_id): known users keep their id, unseen ones get new ids."""
-    known = platform_users(catalog)
+def owner_ids(admitted: DataFrame, catalog: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """(external_uid, owner_id): known users keep their id, unseen ones get new ids.
+
+    ``users`` is the synced user table; without it the catalogue says who is known."""
+    known = platform_users(catalog) if users is None else users.select("external_uid", "id")
     uids = admitted.select("external_uid").distinct()
     have = uids.join(known, "external_uid")
     fresh = uids.join(known, "external_uid", "left_anti")
-    start = catalog.select(F.coalesce(F.max("owner_id"), F.lit(0)) + F.lit(1)).scalar()
+    taken = catalog.select(F.col("owner_id").alias("id")).unionByName(known.select("id"))
+    start = taken.select(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
     fresh = sequential_ids(fresh, ["external_uid"], start, out="id")
     return have.unionByName(fresh.select("external_uid", "id")).withColumnRenamed("id", "owner_id")
 
 
-def catalog_rows(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_rows(manifest: DataFrame, catalog: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Catalogue rows of the admitted files, one per (title, owner_id, file_type)."""
     admitted = manifest.where(F.col("status") == "admitted")
-    owners = owner_ids(admitted, catalog)
+    owners = owner_ids(admitted, catalog, users)
     rows = admitted.join(owners, "external_uid")
     return rows.select(
         "title", F.col("owner_id").cast("bigint"), "file_type",

@@ -51,7 +51,7 @@ def copy_objects(rows: DataFrame, landing_dir: str, object_root: str) -> DataFra
                     if os.path.exists(tmp):
                         os.remove(tmp)
                     ok.append(False)
-                    err.append(f"{type(e).__name__}: {e}"[:300])
+                    err.append(f"{type(e).__name__}: {e}")
             yield pdf.assign(copied=ok, error=err)
 
     return rows.mapInPandas(copy, schema)
@@ -68,13 +68,15 @@ def run_file_ingestion(spark: SparkSession, listing: DataFrame, posts: DataFrame
     def stage():
         manifest = ingest_manifest(listing, posts, since).persist()
         write_layer(manifest.where(F.col("status") == "rejected"), f"{out_root}/rejects")
-        copied = copy_objects(catalog_rows(manifest, catalog), landing_dir, object_root).persist()
+        known = None
+        if users is not None and source_users is not None:
+            write_layer(upsert_users(users, source_users), f"{out_root}/users")
+            known = spark.read.parquet(f"{out_root}/users")
+        copied = copy_objects(catalog_rows(manifest, catalog, known), landing_dir, object_root).persist()
         write_layer(copied.where(~F.col("copied")).select("filename", "error"), f"{out_root}/copy_failures")
         after = upsert_catalog(catalog, copied.where(F.col("copied")).drop("copied", "error"))
         versions = table.versions()
         n = write_layer(after, table.path((versions[-1] + 1) if versions else 0))
-        if users is not None and source_users is not None:
-            write_layer(upsert_users(users, source_users), f"{out_root}/users")
         manifest.unpersist()
         copied.unpersist()
         return n

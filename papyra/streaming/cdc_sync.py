@@ -69,9 +69,9 @@ class SearchSync:
             bad = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
             bad.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id:012d}")
             files_batch = self._embedded(C.file_state(decoded), {"title": "vector_title", "content": "vector_content"})
-            self.files.write(C.merge_state(self.files.latest(below=batch_id), files_batch, "id"), batch_id)
+            self.files.append_version(C.merge_state(self.files.latest(), files_batch, "id"))
             queries_batch = self._embedded(C.query_state(decoded), {"query": "query_vector"})
-            self.queries.write(C.merge_state(self.queries.latest(below=batch_id), queries_batch, "id"), batch_id)
+            self.queries.append_version(C.merge_state(self.queries.latest(), queries_batch, "id"))
         finally:
             decoded.unpersist()
 
@@ -121,7 +121,7 @@ class CompanyMirror:
         decoded = C.decode(batch.where(F.col("topic") == C.COMPANIES_TOPIC)).persist()
         try:
             events = C.company_state(decoded)
-            self.table.write(C.merge_state(self.table.latest(below=batch_id), events, "company_id"), batch_id)
+            self.table.append_version(C.merge_state(self.table.latest(), events, "company_id"))
             valid = decoded.where(F.col("reason").isNull())
             ups = valid.where(F.col("kind") == "upsert").select(
                 "timestamp", "partition", "offset", F.col("key"),

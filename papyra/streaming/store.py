@@ -1,7 +1,8 @@
-"""A keyed table kept as versioned Parquet folders, one per micro-batch.
+"""A keyed table kept as versioned Parquet folders, one per update.
 
-Batch ``n`` reads the newest complete version below ``n`` and writes ``v=<n>``; rerunning a
-batch after a failure rewrites the same folder, so a replay is idempotent.  A folder counts
+Each update merges into the newest complete version and writes the next one.  Versions have their own
+numbers, so a stream that lost its checkpoint and counts batches from 0 again still builds on all that
+is stored, and the merge rule (the greater arrival order wins) makes replays harmless.  A folder counts
 once Spark's ``_SUCCESS`` marker is in it.  Listing goes through Hadoop's FileSystem API, so
 the store works on any shared file system the cluster can reach.
 """
@@ -42,5 +43,9 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(vs[-1]))
 
+    def append_version(self, df: DataFrame) -> None:
+        """Write ``df`` as the newest version, whatever the number of the batch that it comes from."""
+        self.write(df, max(self.versions(), default=-1) + 1)
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))

@@ -118,3 +118,19 @@ def test_file_index_matches_sequential_apply(spark, sf001):
         assert got[i].file_size == d.get("file_size")
         if got[i].vector_title is not None:
             assert abs(sum(x * x for x in got[i].vector_title) - 1) < 1e-5
+
+
+def test_lost_checkpoint_keeps_stored_companies(spark, tmp_path):
+    from papyra.streaming.cdc_sync import CompanyMirror
+    # change messages made up for the test
+    def message(offset, company):
+        value = '{"payload": {"op": "c", "after": {"company_id": "%s", "name": "n%s", "capital": 1, "phone": null}}}' % (company, company)
+        return ("cdc.public.companies", 0, offset, None, b'{"company_id": "%s"}' % company.encode(), value.encode())
+    schema = "topic string, partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary"
+    batches = [spark.createDataFrame([message(i, str(i))], schema) for i in range(4)]
+    for number, batch in enumerate(batches[:3]):
+        CompanyMirror(spark, str(tmp_path))(batch, number)
+    again = CompanyMirror(spark, str(tmp_path))
+    for number, batch in enumerate([batches[0], batches[3]]):
+        again(batch, number)
+    assert {r.company_id for r in again.rows().collect()} == {"0", "1", "2", "3"}

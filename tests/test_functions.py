@@ -17,3 +17,27 @@ def test_instants_use_their_own_zone(spark):
     df = spark.sql("select timestamp'2026-06-30 20:00:00' as updated_at")
     assert localize_dates(df, ["updated_at"], "Asia/Tokyo").first().updated_at == "2026-07-01"
     assert localize_dates(df, ["updated_at"], "America/New_York").first().updated_at == "2026-06-30"
+
+
+def test_words_join_only_between_letters_or_between_digits(spark):
+    from pyspark.sql import functions as F
+
+    from papyra.functions.analyzers import words
+    row = spark.createDataFrame([("fig.3 3.x U.S.A 3.14 o'clock a:b 1,000",)], "t string").select(words(F.col("t")).alias("w")).first()
+    assert row.w == ["fig", "3", "3", "x", "u.s.a", "3.14", "o'clock", "a:b", "1,000"]
+
+
+def test_company_filter_without_parameters_keeps_all(spark, sf0001):
+    from papyra.operators import companies
+    from papyra.sources.tables import Tables
+    table = Tables(spark, sf0001).companies
+    assert companies.filter_company_hits_job(spark, sf0001).count() == table.count()
+    kept = {r.company_id for r in companies.filter_hits(table, year_from=1995, capital_to=50_000_000).collect()}
+    assert kept == {r.company_id for r in table.collect()
+                    if r.founded and r.founded.year >= 1995 and r.capital is not None and r.capital <= 50_000_000}
+
+
+def test_self_closed_record_is_a_record_of_its_own(spark):
+    from papyra.sources.harvest import oai_records
+    pages = spark.createDataFrame([(1, None, "oai", "<x><record/><record><header/></record></x>")], "page_id long, fetched_at timestamp, source string, body string")
+    assert [r.record for r in oai_records(pages).orderBy("position").collect()] == ["<record/>", "<record><header/></record>"]

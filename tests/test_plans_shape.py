@@ -2,7 +2,7 @@
 
 import pytest
 
-from papyra.operators import (categories, clean, companies, features, ingest, monitor, search, trends, usage,
+from papyra.operators import (clean, companies, features, ingest, monitor, search, trends, usage,
                               vectors)
 
 LAZY = {
@@ -14,7 +14,6 @@ LAZY = {
     "preview_actions": usage.preview_actions_job,
     "latest_run_summary": monitor.latest_run_summary_job,
     "filter_company_hits": companies.filter_company_hits_job,
-    "label_categories": categories.label_categories_job,
     "bronze_to_silver": clean.bronze_to_silver_job,
     "paper_terms": features.paper_terms_job,
     "search_postings": search.search_postings_job,
