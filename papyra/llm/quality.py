@@ -163,9 +163,11 @@ def good_documents(docs: DataFrame, model: AdditiveModel, text: str = "text", le
 def with_labels(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20_000) -> DataFrame:
     """Texts of ``docs`` with their mark in ``labels``, each document once for each distinct mark.
 
-    About ``sample`` marks are drawn at random, so they can be sent to every task and no text moves."""
+    About ``sample`` marks are drawn by a hash of the document's key, so they can be sent to every task,
+    no text moves, and the same tables always give the same marks."""
     marks = labels.select("doc_id", F.col(label).alias("_mark")).dropna().distinct()
-    some = marks.sample(min(1.0, sample / max(marks.count(), 1)), seed=3)
+    share = min(1.0, sample / max(marks.count(), 1))
+    some = marks.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").withColumnRenamed("_mark", label)
 
 
