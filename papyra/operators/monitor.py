@@ -128,19 +128,6 @@ def stage_trend_job(spark, root: str) -> DataFrame:
     return stage_trend(_runs(spark, root))
 
 
-RETENTION_AS_OF = "2025-08-01"
-LOG_MARK = "2025-01-01 00:00:00"
-
-
-def log_retention_purge_job(spark, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return purge_counts({"logs": t.logs, "stage_runs": t.stage_runs}, RETENTION_AS_OF)
-
-
-def incremental_log_extract_job(spark, root: str) -> DataFrame:
-    return changed_since(Tables(spark, root).logs, LOG_MARK)
-
-
 # ---- reference SQL (DuckDB) over the same tables, used by the tests -------------------------
 
 _LATEST = "SELECT run_id FROM stage_runs ORDER BY created_at DESC, id DESC LIMIT 1"

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papyra.operators.monitor import changed_since
+from papyra.session import scratch_path
+from papyra.sources.layers import write_layer
+from papyra.sources.tables import Tables
 from papyra.streaming.store import VersionedTable
 
 INITIAL_MARK = "2025-01-01 00:00:00"
@@ -40,8 +44,6 @@ class Watermark:
 def incremental_extract(spark: SparkSession, logs: DataFrame, out_root: str, mark_path: str,
                         ts_col: str = "created_at", key: str = "id") -> DataFrame:
     """Write the rows changed since the stored mark, then advance the mark to their maximum."""
-    from papyra.operators.monitor import changed_since
-    from papyra.sources.layers import write_layer
     wm = Watermark(spark, mark_path)
     mark = wm.value()
     rows = changed_since(logs, mark, ts_col, key)
@@ -54,3 +56,8 @@ def incremental_extract(spark: SparkSession, logs: DataFrame, out_root: str, mar
         wm.advance(written, ts_col)
     return written
 
+
+def incremental_log_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first extract of the logs of ``root``, stored in a new folder beside its mark."""
+    folder = scratch_path(spark, "log-extract")
+    return incremental_extract(spark, Tables(spark, root).logs, f"{folder}/rows", f"{folder}/mark")

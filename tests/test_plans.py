@@ -131,3 +131,28 @@ def test_output_checks(spark, sf0001):
     assert r["gold"][1] and r["files"][1]
     empty = U.check_not_empty({"gold": Tables(spark, sf0001).files.limit(0)}).first()
     assert (empty.rows, empty.passed) == (0, False)
+
+
+def test_harvest_jobs_store_what_they_return(spark, sf0001, monkeypatch, tmp_path):
+    from papyra.operators.bronze import load_harvest
+    from papyra.sources.harvest import feed_versions
+    t = Tables(spark, sf0001)
+    monkeypatch.setattr(D, "scratch_path", lambda spark, name: str(tmp_path / name))
+    wh = D.PaperWarehouse(spark, str(tmp_path / "paper-warehouse"))
+    loaded = D.harvest_to_bronze_job(spark, sf0001)
+    want = load_harvest(t.harvest_pages, t.papers, t.authors, t.versions)
+    assert rows(loaded) == rows(want[0])
+    assert [wh.bronze[x].latest().count() for x in ("authors", "versions")] == [x.count() for x in want[1:]]
+    assert [r.status for r in wh.run_log.rows().collect()] == ["S"]
+    fed = D.feed_versions_load_job(spark, sf0001)
+    keys = ["paper_id", "version", "created"]
+    assert rows(fed) == rows(feed_versions(t.harvest_pages, t.papers))
+    assert fed.join(wh.bronze["versions"].latest(), keys, "left_anti").isEmpty()
+
+
+def test_gold_job_fails_without_papers(spark, tmp_path):
+    wh = D.PaperWarehouse(spark, str(tmp_path / "wh"))
+    no_papers = spark.createDataFrame([], "paper_id string, title string, abstract string, categories string")
+    no_papers.write.parquet(wh.silver)
+    with pytest.raises(Exception):
+        D.fill_gold(wh)

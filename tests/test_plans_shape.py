@@ -4,6 +4,13 @@ import pytest
 
 from papyra.operators import (clean, companies, features, ingest, monitor, search, trends, usage,
                               vectors)
+from papyra.sources.tables import Tables
+
+
+def silver(spark, root):
+    t = Tables(spark, root)
+    return clean.bronze_to_silver(t.papers, t.authors, t.versions)
+
 
 LAZY = {
     "avg_versions_by_category": trends.avg_versions_by_category_job,
@@ -14,7 +21,7 @@ LAZY = {
     "preview_actions": usage.preview_actions_job,
     "latest_run_summary": monitor.latest_run_summary_job,
     "filter_company_hits": companies.filter_company_hits_job,
-    "bronze_to_silver": clean.bronze_to_silver_job,
+    "bronze_to_silver": silver,
     "paper_terms": features.paper_terms_job,
     "search_postings": search.search_postings_job,
     "search_papers": search.search_papers_job,
