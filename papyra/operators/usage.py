@@ -109,6 +109,24 @@ def preview_actions(logs: DataFrame) -> DataFrame:
                        "created_at")
 
 
+def file_activity(files: DataFrame, logs: DataFrame) -> DataFrame:
+    """Uploads, downloads, distinct users and last use of every catalogued file, ids as text.
+
+    A log row names its file by a JSON integer or by the same digits in a string.
+    """
+    rows = one_per_id(logs.where(F.col("action").isin("download_file", "upload_file"))
+                          .select("id", "action", "user_id", "details", "created_at"))
+    v = J.parse("details")
+    named = F.when(J.type_of(v, "$.file_id").isin("BIGINT", "STRING"), J.get_str(v, "$.file_id"))
+    used = rows.select(named.alias("file_id"), "action", "user_id", "created_at").where(F.col("file_id").isNotNull())
+    used = used.groupBy("file_id").agg(
+        F.count_if(F.col("action") == "download_file").alias("downloads"), F.count_if(F.col("action") == "upload_file").alias("uploads"),
+        F.count_distinct("user_id").alias("users"), F.max("created_at").alias("last_used"))
+    ids = [F.col(c).cast("bigint").cast("string").alias(out) for c, out in (("id", "file_id"), ("owner_id", "owner_id"), ("life_circle_id", "life_circle_id"))]
+    return (files.select(ids[0], "title", "file_type", *ids[1:]).join(used, "file_id", "left")
+                 .na.fill(0, ["downloads", "uploads", "users"]))
+
+
 def catalog_totals(files: DataFrame) -> DataFrame:
     """File count and bytes, scaled by powers of 1000 to a readable unit."""
     agg = files.agg(F.count(F.lit(1)).alias("files"),
@@ -162,6 +180,11 @@ def preview_actions_job(spark, root: str) -> DataFrame:
     return preview_actions(Tables(spark, root).logs)
 
 
+def file_activity_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return file_activity(t.files, t.logs)
+
+
 def catalog_totals_job(spark, root: str) -> DataFrame:
     return catalog_totals(Tables(spark, root).files)
 
@@ -171,6 +194,18 @@ __all__ = ["row_key"]
 
 # ---- reference SQL (DuckDB) over the same tables, used by the tests -------------------------
 
+FILE_ACTIVITY_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) action, user_id, created_at, TRY_CAST(details AS JSON) AS d FROM logs
+           WHERE action IN ('download_file', 'upload_file')),
+u AS (SELECT action, user_id, created_at, d ->> '$.file_id' AS file_id FROM l
+      WHERE json_type(d, '$.file_id') IN ('BIGINT', 'UBIGINT', 'VARCHAR'))
+SELECT f.id::BIGINT::VARCHAR AS file_id, f.title, f.file_type, f.owner_id::BIGINT::VARCHAR AS owner_id,
+       f.life_circle_id::BIGINT::VARCHAR AS life_circle_id,
+       count(*) FILTER (WHERE u.action = 'download_file') AS downloads, count(*) FILTER (WHERE u.action = 'upload_file') AS uploads,
+       count(DISTINCT u.user_id) AS users, max(u.created_at) AS last_used
+FROM files f LEFT JOIN u ON f.id::BIGINT::VARCHAR = u.file_id GROUP BY ALL
+"""
+
 _SEARCHES = """
 SELECT DISTINCT ON (id) id, user_id, details FROM logs
 WHERE action = '{action}' AND contains(details, 'search_query') AND json_valid(details)
