@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from papyra.functions import json as J
 from papyra.operators.embed import embed_columns
+from papyra.session import scratch_path
+from papyra.sources.layers import write_layer
 from papyra.sources.tables import Tables
 
 FILES_TOPIC = "cdc.public.files"
@@ -58,6 +60,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return decode(raw).where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
 
 
+def split_changes(raw: DataFrame, folder: str) -> DataFrame:
+    """The valid messages; the others are written to ``folder`` with their position and reason."""
+    write_layer(quarantine(raw), folder)
+    return decode_changes(raw)
+
+
 def _order() -> F.Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
@@ -176,7 +184,7 @@ def merge_state(state: DataFrame | None, events_state: DataFrame, key: str) -> D
 # ---- jobs over a table folder -------------------------------------------------------------
 
 def decode_changes_job(spark, root: str) -> DataFrame:
-    return decode_changes(Tables(spark, root).changes)
+    return split_changes(Tables(spark, root).changes, scratch_path(spark, "change-quarantine"))
 
 
 def cdc_file_index_job(spark, root: str) -> DataFrame:

@@ -100,6 +100,11 @@ def catalog_rows(manifest: DataFrame, catalog: DataFrame, users: DataFrame | Non
         F.lit(1).cast("int").alias("topic_id"), "external_uid", "life_circle_id", "mtime", "filename")
 
 
+def newest_per_object(rows: DataFrame) -> DataFrame:
+    """The landed file whose bytes belong under each object key: the latest, then the greatest name."""
+    return rows.groupBy("file_path", "file_type").agg(F.max_by("filename", F.struct("mtime", "filename")).alias("filename"))
+
+
 def upsert_catalog(catalog: DataFrame, rows: DataFrame, loaded_at=None) -> DataFrame:
     """The whole catalogue after the load: existing keys keep id, content and created_at and
     take the new path, size, topic and lifecycle id; new keys get new ids after the largest."""
@@ -135,12 +140,6 @@ def new_files_only_job(spark, root: str) -> DataFrame:
     return new_files_only(ingest_manifest(t.landed_files, t.source_posts), t.files)
 
 
-def file_ingestion_run_job(spark, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    manifest = ingest_manifest(t.landed_files, t.source_posts)
-    return upsert_catalog(t.files, catalog_rows(manifest, t.files))
-
-
 # ---- reference SQL (DuckDB) over the same tables, used by the tests -------------------------
 
 _MANIFEST = r"""

@@ -27,11 +27,16 @@ SEARCH_TOPICS = (C.FILES_TOPIC, C.LOGS_TOPIC)
 
 
 def change_stream(spark: SparkSession, source: str, fmt: str = "parquet", topics=SEARCH_TOPICS,
-                  max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
-    """A streaming DataFrame of change messages from the earliest offset."""
+                  max_per_trigger: int | None = None, options: dict | None = None, min_per_trigger: int = 100,
+                  max_delay: str = "5s") -> DataFrame:
+    """A streaming DataFrame of change messages from the earliest offset.
+
+    From Kafka, a batch starts once ``min_per_trigger`` changes wait or ``max_delay`` has passed.
+    """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
+                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
+                  .option("minOffsetsPerTrigger", min_per_trigger).option("maxTriggerDelay", max_delay))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         for k, v in (options or {}).items():
@@ -99,8 +104,11 @@ class SearchSync:
 
 
 def start_search_sync(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
-                      encoder=None, processing_time: str | None = "5 seconds", available_now: bool = False):
-    """Start the search-index sync; returns (StreamingQuery, SearchSync)."""
+                      encoder=None, processing_time: str | None = "1 second", available_now: bool = False):
+    """Start the search-index sync; returns (StreamingQuery, SearchSync).
+
+    ``processing_time`` is how often the source is asked whether a batch is due.
+    """
     sink = SearchSync(spark, state_root, encoder)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
@@ -141,7 +149,7 @@ class CompanyMirror:
 
 
 def start_company_mirror(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
-                         processing_time: str | None = "5 seconds", available_now: bool = False):
+                         processing_time: str | None = "1 second", available_now: bool = False):
     sink = CompanyMirror(spark, state_root)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:

@@ -134,3 +134,13 @@ def test_lost_checkpoint_keeps_stored_companies(spark, tmp_path):
     for number, batch in enumerate([batches[0], batches[3]]):
         again(batch, number)
     assert {r.company_id for r in again.rows().collect()} == {"0", "1", "2", "3"}
+
+
+def test_undecodable_changes_are_stored(spark, odd, tmp_path):
+    from papyra.operators import cdc
+    from papyra.sources.tables import Tables
+    raw = Tables(spark, odd).changes
+    valid = cdc.split_changes(raw, str(tmp_path / "bad")).count()
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert bad.where("reason is null").isEmpty()
+    assert valid + bad.count() == raw.where("value is not null").count()

@@ -126,6 +126,39 @@ def test_ingestion_copies_and_upserts(spark, sf001):
     assert after.count() >= t.files.count()
 
 
+def test_ingestion_copies_the_newest_of_names_that_share_a_key(spark, tmp_path):
+    """Files and posts made up for the test."""
+    for folder in ("land", "objects"):
+        (tmp_path / folder).mkdir()
+    listing, posts = [], []
+    for i, (name, day) in enumerate((("a.pdf", "2026-01-02"), ("A.pdf", "2026-01-03"), ("A.PDF", "2026-01-01"))):
+        (tmp_path / "land" / name).write_text(name)
+        listing.append((name, f"{day} 00:00:00", 5))
+        posts.append((i, name, 7, 1, f"title {i}.pdf"))
+    listing = spark.createDataFrame(listing, "filename string, mtime string, size bigint").withColumn("mtime", F.to_timestamp_ntz("mtime"))
+    posts = spark.createDataFrame(posts, "id bigint, image string, external_uid bigint, life_circle_id bigint, original_name string")
+    catalog = spark.createDataFrame([], "id bigint, title string, file_path string, file_type string, file_size bigint, topic_id int, owner_id bigint, "
+                                        "external_uid bigint, life_circle_id bigint, content string, created_at timestamp_ntz")
+    after = run_file_ingestion(spark, listing, posts, catalog, str(tmp_path / "land"), str(tmp_path / "objects"), str(tmp_path / "out"), IN.DEFAULT_SINCE)
+    assert sorted(r["title"] for r in after.collect()) == ["title 0", "title 1", "title 2"]
+    copied = [p for p in (tmp_path / "objects").rglob("*") if p.is_file() and not p.name.startswith(".")]
+    assert [p.read_text() for p in copied] == ["A.pdf"]
+
+
+def test_ingestion_job_stores_users_rejects_and_its_run(spark, sf0001, monkeypatch, tmp_path):
+    from papyra.plans import ingestion
+    monkeypatch.setattr(ingestion, "scratch_path", lambda spark, name: str(tmp_path / name))
+    t, out = Tables(spark, sf0001), tmp_path / "file-ingestion"
+    after = ingestion.file_ingestion_run_job(spark, sf0001)
+    want = IN.upsert_catalog(t.files, IN.catalog_rows(IN.ingest_manifest(t.landed_files, t.source_posts), t.files))
+    assert rows(after.drop("id", "owner_id", "file_path")) == rows(want.drop("id", "owner_id", "file_path"))
+    users = spark.read.parquet(str(out / "users"))
+    owners = after.select("external_uid", F.col("owner_id").alias("id")).distinct()
+    assert owners.join(users, ["external_uid", "id"], "left_anti").isEmpty()
+    assert spark.read.parquet(str(out / "rejects")).where("status <> 'rejected'").isEmpty()
+    assert [r.status for r in ingestion.RunLog(spark, str(out / "run_log")).rows().collect()] == ["S"]
+
+
 def test_output_checks(spark, sf0001):
     r = {x.checked: (x.rows, x.passed) for x in U.output_checks_job(spark, sf0001).collect()}
     assert r["gold"][1] and r["files"][1]
