@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Character classes: the strings that one window slides over, and the bits a character that mark a secret.
-CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 3.3), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
+#: Fewer kinds of characters give random strings less entropy, so keys of one case have a lower mark.  Those that
+#: stand alone come before the strings of all characters, so a path around a key stays; those glued to other letters come last.
+CLASSES = (
+    (re.compile(r"[0-9A-Fa-f]{20,}"), 3.3),
+    (re.compile(r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"), 3.4),
+    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
+    (re.compile(r"(?<![a-z0-9])[a-z0-9]{20,}|(?<![A-Z0-9])[A-Z0-9]{20,}"), 3.4),
+)
 WINDOW = 20
 
 #: Strings of high entropy that are no secrets: UUIDs, alphabets and digits in order, documentation samples.
@@ -54,21 +61,29 @@ def random_span(string: str, bits: float, window: int = WINDOW) -> tuple[int, in
     return None if first is None else (first, last)
 
 
+def _uncovered(start: int, end: int, spans: Sequence[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range that lie in none of ``spans``."""
+    for a, b in sorted((a, b) for a, _, b in spans if a < end and b > start):
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` in code points, in order; ``kind`` is a place in ``KINDS``.
 
-    Credential formats are found leftmost first and never suppressed.  Entropy spans are added where no
-    other span lies and ``allowed`` doesn't match the whole string."""
+    Credential formats are found leftmost first and never suppressed.  Of the strings that ``allowed``
+    doesn't match, what lies outside other spans becomes a span as a whole once one window looks random."""
     text = text or ""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for strings, bits in CLASSES:
         for m in strings.finditer(text):
-            if (span := random_span(m[0], bits)) and not allowed.fullmatch(m[0]):
-                start, end = m.start() + span[0], m.start() + span[1]
-                if all(end <= a or start >= b for a, _, b in found):
-                    found.append((start, 3, end))
+            if random_span(m[0], bits) and not allowed.fullmatch(m[0]):
+                found += [(a, 3, b) for a, b in list(_uncovered(*m.span(), found)) if random_span(text[a:b], bits)]
     return sorted(found)
 
 
