@@ -1,7 +1,11 @@
-"""Benchmark passages in documents, allowing for edits: q-gram filtering, then banded alignment."""
+"""Benchmark passages in documents, allowing for edits: q-gram filtering, then banded alignment.
+
+Items too short for that are looked up as they are, from word to word."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +18,16 @@ from papyra.llm.common import read_table, text_blocks, with_results
 
 GRAM = 8
 PASSAGE = 100
+#: Length and distance of an item's passages.  Every excerpt of 79 characters or more holds one of the short ones;
+#: the long ones also find texts whose edits lie close together.
+CUTS = ((PASSAGE, 50), (60, 20))
 EDITS = 0.1
+#: Items below this many characters must occur without edits, as whole words.
 LEAST_CHARS = 30
+#: Words, and single characters of scripts that put no spaces between words.
+_LETTER = r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+WORD = re.compile(rf"{_LETTER}+|\S")
+INSIDE = re.compile(rf"{_LETTER}{{2}}")
 BLOCK_CHARS = 4_000_000
 _MIXERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -51,6 +63,8 @@ class PassageIndex:
     distinct: np.ndarray
     first: np.ndarray
     slots: np.ndarray
+    short: dict[str, list[int]]
+    short_sizes: dict[str, list[int]]
 
     def entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``hashes`` the index knows, and their places in ``distinct``: a table over the first
@@ -68,8 +82,18 @@ class PassageIndex:
         return np.concatenate([a for a, _ in found] or [at]), np.concatenate([s for _, s in found] or [at])
 
 
+def _short_items(items: Sequence[tuple[int, str | None]]) -> tuple[dict[str, list[int]], dict[str, list[int]]]:
+    """The ids of items below ``LEAST_CHARS`` characters by text, and the lengths of those texts by first word."""
+    ids, sizes = defaultdict(set), defaultdict(set)
+    for item, text in items:
+        if 0 < len(text := plain(text)) < LEAST_CHARS:
+            ids[text].add(item)
+            sizes[WORD.match(text)[0]].add(len(text))
+    return {t: sorted(i) for t, i in ids.items()}, {w: sorted(n) for w, n in sizes.items()}
+
+
 def index_passages(items: Sequence[tuple[int, str | None]], edits: float = EDITS) -> PassageIndex:
-    """Cut each item into overlapping passages of ``PASSAGE`` characters; a shorter item is one passage.
+    """Cut each item into overlapping passages as ``CUTS`` says; a shorter item is one passage.
 
     A passage of n characters may have ``edits`` * n edits.  Each edit changes at most ``GRAM`` of its
     n - ``GRAM`` + 1 q-grams, so a match shares the rest."""
@@ -77,10 +101,13 @@ def index_passages(items: Sequence[tuple[int, str | None]], edits: float = EDITS
     for item, text in items:
         codes = _codes(plain(text))
         if len(codes) >= LEAST_CHARS:
-            last = max(len(codes) - PASSAGE, 0)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
+            cuts = set()
+            for size, step in CUTS:
+                last = max(len(codes) - size, 0)
+                cuts |= {(start, min(start + size, len(codes))) for start in (*range(0, last, step), last)}
+            for start, end in sorted(cuts):
                 owners.append(item)
-                passages.append(codes[start:start + PASSAGE])
+                passages.append(codes[start:end])
     sizes = np.array([len(p) for p in passages], np.int64)
     budget = np.minimum((sizes * edits).astype(np.int64), (sizes - GRAM) // GRAM)
     grams = [gram_hashes(p) for p in passages]
@@ -91,7 +118,7 @@ def index_passages(items: Sequence[tuple[int, str | None]], edits: float = EDITS
     slots[(distinct[::-1] >> np.uint64(42)).astype(np.int64)] = np.arange(len(distinct))[::-1]
     return PassageIndex(np.array(owners, np.int64), passages, sizes, hashes[order], np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
                         np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order], budget, sizes - GRAM + 1 - GRAM * budget,
-                        distinct, np.append(first, len(hashes)), slots)
+                        distinct, np.append(first, len(hashes)), slots, *_short_items(items))
 
 
 def band_edits(text: np.ndarray, starts: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
@@ -106,11 +133,24 @@ def band_edits(text: np.ndarray, starts: np.ndarray, passages: np.ndarray, width
     return cost.min(1)
 
 
+def _find_short(text: str, index: PassageIndex) -> list[int]:
+    """The short items that ``text`` holds from the start of a word to the end of one."""
+    found = set()
+    for word in WORD.finditer(text):
+        for size in index.short_sizes.get(word[0], ()):
+            end = word.start() + size
+            if (ids := index.short.get(text[word.start():end])) and not INSIDE.match(text, end - 1):
+                found.update(ids)
+    return sorted(found)
+
+
 def find_passages(texts: Sequence[str | None], index: PassageIndex) -> list[list[dict]]:
     """For each text the items it holds a passage of: ``item_id``, its number of such ``passages``, and the
     fewest ``edits`` of one."""
     found: list[list[dict]] = [[] for _ in texts]
     texts = [plain(t) for t in texts]
+    if index.short:
+        found = [[{"item_id": item, "passages": 1, "edits": 0} for item in _find_short(t, index)] for t in texts]
     if not len(index.hashes):
         return found
     margin = PASSAGE + 4 * int(index.edits.max() + 1)
@@ -150,8 +190,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     """``(key, item_id, passages, edits)``: one row for each document and benchmark item of which the
     document holds a passage with at most ``edits`` edits a character.
 
-    Case and white space don't count.  Items below ``LEAST_CHARS`` characters would match anywhere and are
-    left out, null ones too; null and empty documents hold nothing.  The benchmark is taken in blocks of
+    Case and white space don't count.  Items below ``LEAST_CHARS`` characters match without edits, as whole
+    words, so an item of one word is found wherever that word is.  Null and empty items are left out; null
+    and empty documents hold nothing.  The benchmark is taken in blocks of
     about ``BLOCK_CHARS`` characters, each sent to the tasks that read the documents."""
     results = None
     for index in _indexes(benchmark, edits):
