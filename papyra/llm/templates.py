@@ -1,9 +1,7 @@
 """Main text of web pages, by the template that the pages of a host share.
 
-Tokens are the elements of a page, named by their place in it, and the text blocks outside its article.
-Tokens with the same occurrence vector over a host's pages form an equivalence class.  Classes that are
-frequent enough make up the host's template; each nests in the class that holds its elements' parents.
-What a template's tokens leave open are slots, and the slots of the main element are the page's text.
+Tokens are the elements of a page, named by their place in it, and its text blocks outside articles.  What occurs on most of a host's pages is its template.  A page's text is what the template leaves open, without elements whose tag or class names
+something else, as long as those don't hold most of it.
 """
 
 from __future__ import annotations
@@ -11,14 +9,15 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papyra.llm.common import read_table, stored
+from papyra.llm.common import byte_slices, read_table, stored
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[/!?a-z][^>]*>""", re.IGNORECASE | re.DOTALL)
@@ -28,7 +27,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ARTICLE = {"article", "main"}
-OUTSIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav"}
+OUTSIDE_TAGS = {"aside", "button", "dialog", "footer", "head", "menu", "nav"}
 OUTSIDE_ROLES = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -37,18 +36,21 @@ OUTSIDE_ROLES = {
 }
 
 
-def page_blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], Counter]:
-    """The text blocks of a page outside menus, adverts and the like, each with the path of its element
-    and whether that lies in an article, and how often each path occurs.  Elements that HTML leaves open
-    end with their parent, paragraphs and list items also where the next one starts."""
+def page_blocks(page: str | None) -> list[tuple[str, str]]:
+    """``(path, text)`` of each text block outside menus, footers and the like.  A path names the elements
+    around the block with their class words, and starts with + if the block goes on with the line of the one before.
+    Elements that HTML leaves open end with their parent, paragraphs and list items also where the next one starts."""
     page = page or ""
-    blocks, paths, parts = [], Counter(), []
-    stack = [("", "", False, False)]  # tag, path, outside the main text, in an article
-    at = 0
+    blocks, parts = [], []
+    stack = [("", "", False)]  # tag, path, outside the main text
+    at, goes_on = 0, False
 
-    def flush() -> None:
+    def flush(line_ends: bool = True) -> None:
+        nonlocal goes_on
         if text := " ".join("".join(parts).split()):
-            blocks.append((stack[-1][1], stack[-1][3], text))
+            blocks.append(("+" * goes_on + stack[-1][1], text))
+            goes_on = True
+        goes_on = goes_on and not line_ends
         parts.clear()
 
     def text(end: int) -> None:
@@ -69,6 +71,8 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], Counter]
         if m[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
+                    if stack[-1][1] != stack[depth - 1][1]:
+                        flush(tag not in INLINE)
                     del stack[depth:]
                     break
             continue
@@ -80,80 +84,138 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], Counter]
                 depth -= 1
             if stack[depth][0] == "p" or stack[depth][0] == tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 del stack[depth:]
-        _, path, outside, article = stack[-1]
+        _, path, outside = stack[-1]
         roles = {w.lower() for r in ROLE.findall(m[4]) for w in WORD.findall("".join(r))} if m[4] else set()
-        if tag not in ("html", "body") and tag not in ARTICLE:
-            outside = outside or tag in OUTSIDE_TAGS or tag == "header" and not article or bool(roles & OUTSIDE_ROLES)
-        article = article or tag in ARTICLE
-        if tag not in INLINE and tag != "p":
+        if tag not in INLINE and tag != "p" or roles & OUTSIDE_ROLES:
+            if tag in INLINE:
+                flush(False)
             path = f"{path}/{tag}" + "".join(f".{r}" for r in sorted(roles))
-            paths[path] += 1
-        stack.append((tag, path, outside, article))
+        stack.append((tag, path, outside or tag in OUTSIDE_TAGS))
     text(len(page))
     flush()
-    return blocks, paths
+    return blocks
+
+
+@lru_cache(1 << 14)
+def _place(path: str) -> tuple[bool, tuple[str, ...]]:
+    """Whether ``path`` lies in an article, and the elements on it whose tag or class words speak against main text."""
+    article, doubtful, at = False, [], ""
+    for element in path.lstrip("+").split("/")[1:]:
+        at = f"{at}/{element}"
+        tag, *roles = element.split(".")
+        if tag in ARTICLE:
+            article = True
+        elif tag not in ("html", "body") and (tag == "form" or tag == "header" and not article or not OUTSIDE_ROLES.isdisjoint(roles)):
+            doubtful.append(at)
+    return article, tuple(doubtful)
+
+
+def main_blocks(blocks: Sequence[tuple[str, str]]) -> list[int]:
+    """The places of the blocks outside doubtful elements.  From the smallest on, these are left out unless
+    they hold half or more of the text still there; where there are articles, only their text counts."""
+    places = [_place(path) for path, _ in blocks]
+    articles = any(article for article, _ in places)
+    sizes = [len(text) if article or not articles else 0 for (article, _), (_, text) in zip(places, blocks)]
+    members = defaultdict(list)
+    for i, (_, doubtful) in enumerate(places):
+        for element in doubtful:
+            members[element].append(i)
+    kept, left = set(range(len(blocks))), sum(sizes)
+    for element in sorted(members, key=lambda e: (sum(sizes[i] for i in members[e]), -len(e))):
+        own = kept.intersection(members[element])
+        if 2 * (size := sum(sizes[i] for i in own)) < left:
+            kept -= own
+            left -= size
+    return sorted(kept)
+
+
+def _sum(text: str) -> int:
+    return crc32(text.encode("utf-8", "surrogatepass"))
 
 
 def _host(url: str | None) -> str:
     return re.sub(r"^[a-z]+://|[/?#:].*$", "", (url or "").strip().lower())
 
 
-def host_templates(pages: DataFrame, frequent: float = 0.6, least_pages: int = 3) -> DataFrame:
-    """``(host, main, texts)``: of each host's template, the path of the element with the main text (null
-    if articles are marked as such) and the checksums of text blocks that belong to the template.
+def _packed(pages: DataFrame) -> DataFrame:
+    """``pages`` with the blocks of ``html`` in its place: ``paths`` and ``texts``, a line for each block."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "html"):
+            blocks = [page_blocks(page) for page in batch.column("html").to_pylist()]
+            columns = [pa.array(["\n".join(b[k] for b in page) for page in blocks], pa.string()) for k in (0, 1)]
+            hosts = pa.array(map(_host, batch.column("url").to_pylist()), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), hosts, *columns], names=["page_id", "url", "host", "paths", "texts"])
 
-    A token's occurrence vector is kept as a sum of hashes of page and count, so tasks send one row per
-    host and token.  A class counts if it occurs in ``frequent`` of the host's pages, and a text block
-    if it does so in ``least_pages`` or more.
-    """
-    schema = "host string, token string, pages bigint, vector decimal(38,0), chars bigint"
-    arrow = pa.schema([("host", pa.string()), ("token", pa.string()), ("pages", pa.int64()), ("vector", pa.decimal128(38, 0)), ("chars", pa.int64())])
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {kind}, url string, host string, paths string, texts string")
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[list[tuple[str, str]]]:
+    for paths, texts in zip(batch.column("paths").to_pylist(), batch.column("texts").to_pylist()):
+        yield list(zip(paths.split("\n"), texts.split("\n"))) if texts else []
+
+
+def host_templates(packed: DataFrame, frequent: float = 0.6, least_pages: int = 3) -> DataFrame:
+    """``(host, main, template)``: the path of the element with the main text, for pages that don't mark
+    articles, and the checksums of text blocks that belong to the host's template.
+
+    A text belongs to it if it is on ``frequent`` of the host's pages, and on ``least_pages`` at least."""
+    arrow = pa.schema([("host", pa.string()), ("token", pa.string()), ("pages", pa.int64()), ("chars", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from decimal import Decimal
-
-        for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-            for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                host, uid = _host(url), crc32((page or "").encode("utf-8", "surrogatepass")) ^ crc32((url or "").encode("utf-8", "surrogatepass"))
-                blocks, tokens = page_blocks(page)
-                chars = Counter()
-                for path, article, text in blocks:
-                    while path:
-                        chars[path] += len(text)
-                        path = path.rpartition("/")[0]
-                    if not article:
-                        tokens[f"={crc32(text.encode('utf-8', 'surrogatepass'))}"] += 1
-                sums[host, ""][0] += 1
-                sums[host, ""][2] += sum(len(t) for _, article, t in blocks if not article)
-                for token, n in tokens.items():
+        for batch in byte_slices(batches, "texts"):
+            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
+            for host, blocks in zip(batch.column("host").to_pylist(), _unpacked(batch)):
+                chars = Counter({f"={_sum(text)}": 0 for _, text in blocks})
+                if not any(_place(path)[0] for path, _ in blocks):
+                    for path, text in (blocks[i] for i in main_blocks(blocks)):
+                        chars[""] += len(text)
+                        path = path.lstrip("+")
+                        while path:
+                            chars[path] += len(text)
+                            path = path.rpartition("/")[0]
+                chars[""] += 0
+                for token, n in chars.items():
                     own = sums[host, token]
                     own[0] += 1
-                    own[1] += crc32(b"%d %d" % (uid, n))
-                    own[2] += chars[token]
-            rows = [(h, t, p, Decimal(v), c) for (h, t), (p, v, c) in sums.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, arrow)], schema=arrow)
-
-    tokens = pages.select("url", "html").mapInArrow(count, schema).groupBy("host", "token").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "chars")))
+                    own[1] += n
+            rows = [(*key, *own) for key, own in sums.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, arrow)], schema=arrow)
+
+    tokens = (packed.select("host", "paths", "texts").mapInArrow(count, "host string, token string, pages bigint, chars bigint")
+              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+              .where(F.col("token").isin("") | F.col("token").startswith("/") | (F.col("pages") >= least_pages)))
+    tokens = stored(tokens, "tokens")
     hosts = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    classes = Window.partitionBy("host", "pages", "vector")
-    template = (tokens.where("token <> ''").join(hosts, "host").where(F.col("pages") >= frequent * F.col("all_pages"))
-                .withColumn("size", F.count("*").over(classes)).where("size > 1 or token like '=%'"))
-    text = F.col("token").startswith("=") & (F.col("pages") >= least_pages)
+    often = tokens.where("token <> ''").join(hosts, "host").where(F.col("pages") >= frequent * F.col("all_pages"))
     # the innermost element of the template that holds nearly all text
     holds = F.col("token").startswith("/") & (F.col("chars") >= 0.9 * F.col("all_chars")) & (F.col("all_chars") > 0)
-    return template.groupBy("host").agg(F.max_by("token", F.when(holds, F.length("token"))).alias("main"),
-                                        F.collect_list(F.when(text, F.substring("token", 2, 20).cast("long"))).alias("texts"))
+    text = F.when(F.col("token").startswith("="), F.substring("token", 2, 20).cast("long"))
+    found = stored(often.groupBy("host").agg(F.max_by("token", F.when(holds, F.length("token"))).alias("main"), F.collect_list(text).alias("candidates")), "candidates")
+
+    return found.withColumnRenamed("candidates", "template")
+
+
+def _main_text(blocks: list[tuple[str, str]], main: str | None, template: set[int]) -> str:
+    lines, line = [], 0
+    for path, text in blocks:
+        line += not path.startswith("+")
+        lines.append((path, text, line))
+    lines = [b for b in lines if _place(b[0])[0] or _sum(b[1]) not in template] or lines
+    lines = [lines[i] for i in main_blocks([b[:2] for b in lines])]
+    kept = [b for b in lines if _place(b[0])[0]]
+    if 2 * sum(len(b[1]) for b in kept) < sum(len(b[1]) for b in lines):
+        kept = [b for b in lines if not main or f"{b[0].lstrip('+')}/".startswith(f"{main}/")] if not kept else lines
+    joined: dict[int, list[str]] = defaultdict(list)
+    for _, text, line in kept or lines:
+        joined[line].append(text)
+    return "\n".join(map(" ".join, joined.values()))
 
 
-def main_text(page: str | None, main: str | None, texts: set[int]) -> str:
-    """The blocks of a page's articles or, where there are none, of its template's main element without
-    the template's own texts; if that leaves nothing, all blocks outside menus, adverts and the like."""
-    blocks, _ = page_blocks(page)
-    kept = [t for _, article, t in blocks if article]
-    if not kept:
-        kept = [t for p, _, t in blocks if (not main or f"{p}/".startswith(f"{main}/")) and crc32(t.encode("utf-8", "surrogatepass")) not in texts]
-    return "\n".join(kept or [t for _, _, t in blocks])
+def main_text(page: str | None, main: str | None, template: set[int]) -> str:
+    """What ``template`` leaves open of a page outside articles, and those: its articles if they hold half of that or more, on pages without
+    articles the blocks in ``main``, and otherwise all blocks outside adverts and the like."""
+    return _main_text(page_blocks(page), main, template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -161,20 +223,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space in a block becomes one space, and blocks are joined by line ends.  A null or empty html
     gives an empty text; pages with a null url share a template."""
-    pages = pages.select("page_id", "url", "html")
-    templates = stored(host_templates(pages), "templates")
-    host = F.regexp_replace(F.lower(F.trim(F.coalesce("url", F.lit("")))), r"^[a-z]+://|[/?#:].*$", "")
+    packed = stored(_packed(pages), "blocks")
+    templates = stored(host_templates(packed), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = []
-            for page, main, texts in zip(*(batch.column(c).to_pylist() for c in ("html", "main", "texts"))):
-                made.append(main_text(page, main, set(texts or ())))
+        for batch in byte_slices(batches, "texts"):
+            made = [_main_text(blocks, main, set(template or ()))
+                    for blocks, main, template in zip(_unpacked(batch), batch.column("main").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(made, pa.string()), pa.array(map(len, made), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.withColumn("host", host).join(templates, "host", "left").select("page_id", "url", "html", "main", "texts")
+    return (packed.join(templates, "host", "left").select("page_id", "url", "paths", "texts", "main", "template")
             .mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars bigint"))
 
 
