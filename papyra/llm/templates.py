@@ -1,6 +1,7 @@
 """Main text of web pages, by the template that the pages of a host share.
 
-Tokens are the elements of a page, named by their place in it, and its text blocks outside articles.  What occurs on most of a host's pages is its template.  A page's text is what the template leaves open, without elements whose tag or class names
+Tokens are the elements of a page, named by their place in it, and its text blocks outside articles.  What occurs on most of a host's pages is its template, where pages with the same main content
+count as one.  A page's text is what the template leaves open, without elements whose tag or class names
 something else, as long as those don't hold most of it.
 """
 
@@ -159,7 +160,9 @@ def host_templates(packed: DataFrame, frequent: float = 0.6, least_pages: int =
     """``(host, main, template)``: the path of the element with the main text, for pages that don't mark
     articles, and the checksums of text blocks that belong to the host's template.
 
-    A text belongs to it if it is on ``frequent`` of the host's pages, and on ``least_pages`` at least."""
+    Candidates are texts on ``frequent`` of the host's pages, and on ``least_pages`` at least.  Pages that
+    consist of candidates for more than half are copies of each other and count as one, others with the same
+    longest text too.  A candidate that is as frequent among what then counts is template."""
     arrow = pa.schema([("host", pa.string()), ("token", pa.string()), ("pages", pa.int64()), ("chars", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +196,25 @@ def host_templates(packed: DataFrame, frequent: float = 0.6, least_pages: int =
     text = F.when(F.col("token").startswith("="), F.substring("token", 2, 20).cast("long"))
     found = stored(often.groupBy("host").agg(F.max_by("token", F.when(holds, F.length("token"))).alias("main"), F.collect_list(text).alias("candidates")), "candidates")
 
-    return found.withColumnRenamed("candidates", "template")
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "texts"):
+            rows = set()
+            for host, candidates, blocks in zip(batch.column("host").to_pylist(), batch.column("candidates").to_pylist(), _unpacked(batch)):
+                candidates = set(candidates)
+                main = [blocks[i][1] for i in main_blocks(blocks)]
+                rest = [t for t in main if _sum(t) not in candidates]
+                own = _sum(max(rest, key=lambda t: (len(t), t))) if 2 * sum(map(len, rest)) >= sum(map(len, main)) > 0 else -1
+                rows |= {(host, token, own) for token in candidates.intersection(_sum(t) for _, t in blocks) | {-1}}
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.int64()))], names=["host", "token", "content"])
+
+    groups = (packed.join(found.where(F.size("candidates") > 0), "host").select("host", "candidates", "paths", "texts")
+              .mapInArrow(regroup, "host string, token bigint, content bigint").distinct().groupBy("host", "token").agg(F.count("*").alias("n")))
+    groups = stored(groups, "groups")
+    totals = groups.where("token = -1").select("host", F.col("n").alias("all"))
+    template = (groups.where("token >= 0").join(totals, "host").where((F.col("n") >= least_pages) & (F.col("n") >= frequent * F.col("all")))
+                .groupBy("host").agg(F.collect_list("token").alias("template")))
+    return found.select("host", "main").join(template, "host", "left")
 
 
 def _main_text(blocks: list[tuple[str, str]], main: str | None, template: set[int]) -> str:

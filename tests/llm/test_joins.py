@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from papyra.llm import components, jaccard, near_vectors, sharding, warc
+from papyra.llm import components, jaccard, near_vectors, sharding, templates, warc
 
 
 def test_components_of_chains_and_loops(spark):
@@ -52,3 +52,17 @@ def test_archives_read_back(spark, tmp_path):
     got = {r.page_id: (r.record_type, r.refers_to, bytes(r.payload), r.payload_bytes) for r in warc.read_warc(index, str(tmp_path / "warc")).collect()}
     assert got == {1: ("revisit", 2, b"", 5), 2: ("response", None, "<p>é".encode(), 5), 3: ("revisit", 4, b"", 0), 4: ("response", None, b"", 0),
                    5: ("response", None, b"x" * 70_000, 70_000)}
+
+
+def _texts(spark, bodies, tag):
+    pages = [(i, f"https://a.example/{i}", f"<body><{tag}>{''.join(f'<p>{p}</p>' for p in body)}</{tag}></body>") for i, body in enumerate(bodies)]
+    return {r.page_id: r.text.split("\n") for r in templates.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # pages made up for the test: nine copies of one article with a changed paragraph each, and three others
+    copies = [[f"Paragraph {k} of the copied article." for k in range(8)] for _ in range(9)]
+    for i, body in enumerate(copies):
+        body[i % 8] = f"Paragraph changed in copy {i} alone."
+    bodies = copies + [[f"Sentence {k} of article {i}, unlike others." for k in range(4)] for i in range(3)]
+    assert _texts(spark, bodies, "div") == _texts(spark, bodies, "article") == dict(enumerate(bodies))
