@@ -1,6 +1,7 @@
 """Main text of web pages, by the template that the pages of a host share.
 
-Tokens are the elements of a page, named by their place in it, and its text blocks outside articles.  What occurs on most of a host's pages is its template, where pages with the same main content
+Tokens are the elements of a page, named by their place in it, and all its text blocks, those of articles
+included.  What occurs on most of a host's pages is its template, where pages with the same main content
 count as one.  A page's text is what the template leaves open, without elements whose tag or class names
 something else, as long as those don't hold most of it.
 """
@@ -222,7 +223,7 @@ def _main_text(blocks: list[tuple[str, str]], main: str | None, template: set[in
     for path, text in blocks:
         line += not path.startswith("+")
         lines.append((path, text, line))
-    lines = [b for b in lines if _place(b[0])[0] or _sum(b[1]) not in template] or lines
+    lines = [b for b in lines if _sum(b[1]) not in template] or lines
     lines = [lines[i] for i in main_blocks([b[:2] for b in lines])]
     kept = [b for b in lines if _place(b[0])[0]]
     if 2 * sum(len(b[1]) for b in kept) < sum(len(b[1]) for b in lines):
@@ -234,7 +235,7 @@ def _main_text(blocks: list[tuple[str, str]], main: str | None, template: set[in
 
 
 def main_text(page: str | None, main: str | None, template: set[int]) -> str:
-    """What ``template`` leaves open of a page outside articles, and those: its articles if they hold half of that or more, on pages without
+    """What ``template`` leaves open of a page: its articles if they hold half of that or more, on pages without
     articles the blocks in ``main``, and otherwise all blocks outside adverts and the like."""
     return _main_text(page_blocks(page), main, template)
 

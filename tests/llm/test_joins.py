@@ -66,3 +66,9 @@ def test_copies_of_a_page_are_no_template(spark):
         body[i % 8] = f"Paragraph changed in copy {i} alone."
     bodies = copies + [[f"Sentence {k} of article {i}, unlike others." for k in range(4)] for i in range(3)]
     assert _texts(spark, bodies, "div") == _texts(spark, bodies, "article") == dict(enumerate(bodies))
+
+
+def test_lines_that_a_host_repeats_in_its_articles_are_left_out(spark):
+    # pages made up for the test
+    bodies = [[f"Sentence {k} of article {i}, unlike others." for k in range(4)] for i in range(5)]
+    assert _texts(spark, [[b[0], "Share this with friends", *b[1:]] for b in bodies], "article") == dict(enumerate(bodies))
