@@ -34,17 +34,22 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
+def run_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of bytes, as a difference of running sums; A-Z count as a-z."""
+    up, down = _powers(max(len(raw), 1))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * up[:len(raw)])))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text that each word belongs to, and the word's hash.  Words are runs of anything but ASCII
-    white space; A-Z count as a-z.  A word's hash is a difference of running sums over the bytes."""
+    white space; A-Z count as a-z."""
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
     raw = np.frombuffer(b" ".join(parts), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(len(raw), 1))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * up[:len(raw)])))
     begins = np.cumsum([0, *(len(p) + 1 for p in parts)])
-    return np.searchsorted(begins, starts, "right") - 1, mix((sums[ends] - sums[starts]) * down[starts])
+    return np.searchsorted(begins, starts, "right") - 1, run_hashes(raw, starts, ends)
 
 
 def shingle_sets(texts: Sequence[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
