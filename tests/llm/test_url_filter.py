@@ -5,14 +5,14 @@ import pytest
 from papyra.llm import url_filter
 
 # addresses made up for the test
-BLOCKED = ["casino", "poker-win", "casino-slots", "bets", "poker-bets", "slots-win", "big-casino", "free-slots", "bets-casino", "win-poker"]
-ALLOWED = ["library", "museum", "weather", "city-news", "gardens", "history", "old-library", "city-museum", "news", "garden-weather"]
+BLOCKED = ["poker", "cash-poker", "win-slots", "win-cash", "casino", "poker-win", "casino-slots", "bets", "poker-bets", "slots-win", "big-casino", "free-slots", "bets-casino", "win-poker"]
+ALLOWED = ["river", "harbour", "school", "bakery", "library", "museum", "weather", "city-news", "gardens", "history", "old-library", "city-museum", "news", "garden-weather"]
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("allow", "net/"), ("block", "a.org/fr")]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(f"http://{name}.example.{end}/en/{k}", label) for names, label in ((BLOCKED[:8], 1), (ALLOWED[:8], 0)) for k, name in enumerate(names) for end in ("com", "org")]
+    rows = [(f"http://{name}.example.{end}/en/{k}", label) for names, label in ((BLOCKED[:12], 1), (ALLOWED[:12], 0)) for k, name in enumerate(names) for end in ("com", "org")]
     return url_filter.fit_url_model(spark.createDataFrame([*rows, ("http://x/", None), (None, 0)], "url string, blocked int"), share=0.5)
 
 
@@ -38,7 +38,7 @@ def test_rules_and_parts(spark, model):
 
 
 def test_unseen_hosts_are_told_apart(spark, model):
-    urls = spark.createDataFrame([(f"https://m.{name}.example.net/fr/{k}", label) for names, label in ((BLOCKED[8:], "block"), (ALLOWED[8:], "allow"))
+    urls = spark.createDataFrame([(f"https://m.{name}.example.net/fr/{k}", label) for names, label in ((BLOCKED[12:], "block"), (ALLOWED[12:], "allow"))
                                   for k, name in enumerate(names)], "url string, wanted string")
     judged = url_filter.judge_urls(urls, model)
     assert [r.verdict for r in judged.collect()] == [r.wanted for r in urls.collect()]
