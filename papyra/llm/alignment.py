@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate, count
 
 import numpy as np
@@ -34,6 +34,7 @@ from papyra.llm.shingles import mix
 
 BATCH_BYTES = 1 << 24
 BLOCK_BYTES = 1 << 26
+STEP = 1 << 15
 WORD_START = re.compile(r"(?<=\S)(?= )")  # no token of either kind goes over such a place
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level vocabularies of this kind cut texts
 
@@ -74,9 +75,21 @@ def load_byte_pairs(path: str) -> ByteVocabulary:
     return ByteVocabulary({bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items()})
 
 
+@lru_cache(1 << 16)
+def _short_groups(left: tuple[int, ...], right: tuple[int, ...]) -> list[tuple[int, int, int, int]]:
+    return shared_groups(left, right)
+
+
+def word_groups(left: list[int], right: list[int]) -> list[tuple[int, int, int, int]]:
+    """``shared_groups``, remembered for short words, most of which end their tokens alike."""
+    return _short_groups(tuple(left), tuple(right)) if len(left) + len(right) < 50 else shared_groups(left, right)
+
+
 def shared_groups(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int, int]]:
     """Divide two lists of token ends, the last of which is equal, at their shared values: the range of tokens on
     both sides of each group, in order."""
+    if len(left) == 1 or len(right) == 1:
+        return [(0, len(left), 0, len(right))]
     groups, todo = [], [(0, len(left), 0, len(right))]
     while todo:
         a, b, c, d = todo.pop()
@@ -109,7 +122,7 @@ class Pair:
         sizes, decoded, known = self.bytes.sizes, self.pieces.decoded, self.pieces.words
         for word, part in zip(words, parts):
             a = self.bytes.encoder.encode_ordinary(word)
-            b = np.frombuffer(b"".join(map(known.__getitem__, part)), np.int32).tolist()
+            b = memoryview(b"".join(map(known.__getitem__, part))).cast("i").tolist()
             tokens = [decoded[i] for i in b]
             same = b"".join(tokens) == word.encode("utf-8", "surrogatepass")
             ends = list(accumulate(map(sizes.__getitem__, a)))
@@ -124,7 +137,7 @@ def aligned(pair: Pair, text: str | None) -> list[tuple[list[int], list[int]]] |
         if found is None:
             return []
         a, b, ends, last = found
-        out += [(a[i:j], b[k:m]) for i, j, k, m in shared_groups(ends, last)]
+        out += [(a[i:j], b[k:m]) for i, j, k, m in word_groups(ends, last)]
     return out
 
 
@@ -156,54 +169,58 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def _batch(pair: Pair, texts: Sequence[str | None], blocks: int) -> _Batch:
-    index: dict[str, int] = defaultdict(count().__next__)
-    found = [np.fromiter(map(index.__getitem__, pair.words(t)), np.int64) for t in texts]
-    left, right, groups = [], [], []
-    ends, last, sizes, offset = [], [], [], 0
-    for one in pair.encode(list(index)):
-        sizes.append((len(one[0]), len(one[1])) if one else (0, 0))
+def _word_links(pair: Pair, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The links of some words, one word after the other; for each word its links, tokens of both kinds and groups;
+    and its groups as text.  Words that the tokens don't give back have none."""
+    left, right, ends, last, texts, offset = [], [], [], [], [], 0
+    sizes = np.zeros((len(words), 4), np.int64)
+    for i, one in enumerate(pair.encode(words)):
         if one is None:
-            groups.append(None)
+            texts.append("")
             continue
         a, b, x, y = one
-        cut = shared_groups(x, y)
-        groups.append((len(cut), ";".join([f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in cut])))
+        cut = word_groups(x, y)
+        texts.append(";".join([f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in cut]))
+        sizes[i, 1:] = len(a), len(b), len(cut)
         left += a
         right += b
         ends += [offset + e for e in x]
         last += [offset + e for e in y]
         offset += x[-1]
-    ends, last, sizes = np.array(ends, np.int64), np.array(last, np.int64), np.array(sizes, np.int64).reshape(-1, 2)
+    ends, last = np.array(ends, np.int64), np.array(last, np.int64)
     every = np.union1d(ends, last)  # between two ends lies the overlap of one token of each kind
     at = np.searchsorted(ends, every)
-    links = np.array(left, np.int64)[at] << 32 | np.array(right, np.int64)[np.searchsorted(last, every)]
-    owner = np.repeat(np.arange(len(sizes)), sizes[:, 0])[at]
-    link_sizes = np.bincount(owner, minlength=len(sizes))
+    sizes[:, 0] = np.bincount(np.repeat(np.arange(len(words)), sizes[:, 1])[at], minlength=len(words))
+    return np.array(left, np.int64)[at] << 32 | np.array(right, np.int64)[np.searchsorted(last, every)], sizes, texts
 
+
+def _batch(pair: Pair, texts: Sequence[str | None], blocks: int) -> _Batch:
+    index: dict[str, int] = defaultdict(count().__next__)
+    found = [np.fromiter(map(index.__getitem__, pair.words(t)), np.int32) for t in texts]
+    distinct = list(index)
+    parts = [_word_links(pair, distinct[i:i + STEP]) for i in range(0, len(distinct), STEP)] or [_word_links(pair, [])]
+    names = [name for part in parts for name in part[2]]
+    sizes = np.concatenate([part[1] for part in parts])
     rows = []
     for i, own in enumerate(found):
-        parts = [groups[w] for w in own.tolist()]
-        if not parts or None in parts:
+        if len(own) and sizes[own, 0].all():
+            links, a, b, groups = sizes[own].sum(0).tolist()
+            rows.append((a, b, groups, links, hashlib.sha256(";".join(map(names.__getitem__, own.tolist())).encode()).hexdigest()))
+        else:
             found[i] = own[:0]
             rows.append((0, 0, 0, 0, ""))
-        else:
-            a, b = sizes[own].sum(0).tolist()
-            rows.append((a, b, sum(p[0] for p in parts), int(link_sizes[own].sum()), hashlib.sha256(";".join([p[1] for p in parts]).encode()).hexdigest()))
 
-    pairs, links = np.unique(links, return_inverse=True)
+    pairs, links = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
     block = (mix(pairs.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
     order = np.argsort(block, kind="stable")
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    pairs, links, block = pairs[order], place[links], block[order]
-    word_sizes = np.array([len(f) for f in found], np.int64)
-    words = np.concatenate(found) if found else np.empty(0, np.int64)
-    held = np.unique(np.repeat(np.arange(len(found)), word_sizes) << 32 | words)
-    text, word = held >> 32, held & 0xFFFFFFFF
-    starts = np.cumsum(link_sizes) - link_sizes
-    once = np.unique(np.repeat(text, link_sizes[word]) << 32 | links[_ranges(starts[word], link_sizes[word])])
-    return _Batch(words, word_sizes, links, link_sizes, pairs, np.bincount(once & 0xFFFFFFFF, minlength=len(pairs)), block, rows)
+    pairs, links, block, link_sizes = pairs[order], place[links], block[order], sizes[:, 0]
+    starts, held = np.cumsum(link_sizes) - link_sizes, np.zeros(len(pairs), np.int64)
+    for own in found:
+        own = np.unique(own)
+        held[np.unique(links[_ranges(starts[own], link_sizes[own])])] += 1
+    return _Batch(np.concatenate([np.empty(0, np.int32), *found]), np.array([len(f) for f in found], np.int64), links, link_sizes, pairs, held, block, rows)
 
 
 def _small(values: np.ndarray) -> bytes:
