@@ -29,12 +29,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from papyra.llm.common import byte_slices, read_table, stored, with_results
-from papyra.llm.pieces import WORD, PieceModel, default_model, load_pieces
+from papyra.llm.pieces import BYTE, NORMAL, SPACE, default_model, load_pieces
 from papyra.llm.shingles import mix
 
 BATCH_BYTES = 1 << 24
 BLOCK_BYTES = 1 << 26
 STEP = 1 << 15
+NEVER = 1 << 40  # the size of an id that stands for no bytes of a text
 WORD_START = re.compile(r"(?<=\S)(?= )")  # no token of either kind goes over such a place
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level vocabularies of this kind cut texts
 
@@ -75,14 +76,29 @@ def load_byte_pairs(path: str) -> ByteVocabulary:
     return ByteVocabulary({bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items()})
 
 
-@lru_cache(1 << 16)
-def _short_groups(left: tuple[int, ...], right: tuple[int, ...]) -> list[tuple[int, int, int, int]]:
-    return shared_groups(left, right)
+@dataclass
+class PieceVocabulary:
+    """A SentencePiece model file and the number of bytes that each of its ids stands for."""
+    model: bytes
+    sizes: list[int]
+    space: int
+
+    @cached_property
+    def encoder(self):
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "encoder"}
 
 
-def word_groups(left: list[int], right: list[int]) -> list[tuple[int, int, int, int]]:
-    """``shared_groups``, remembered for short words, most of which end their tokens alike."""
-    return _short_groups(tuple(left), tuple(right)) if len(left) + len(right) < 50 else shared_groups(left, right)
+def load_piece_vocabulary(path: str) -> PieceVocabulary:
+    """Read a SentencePiece model file; models that rewrite texts, or have pieces over several words, are refused."""
+    pieces = load_pieces(path)
+    sizes = [len(token) if kind in (NORMAL, BYTE) else NEVER for token, kind in zip(pieces.decoded, pieces.kinds)]
+    with open(path, "rb") as file:
+        return PieceVocabulary(file.read(), sizes, pieces.pieces.index(SPACE))
 
 
 def shared_groups(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int, int]]:
@@ -106,42 +122,46 @@ def shared_groups(left: Sequence[int], right: Sequence[int]) -> list[tuple[int,
     return groups
 
 
+@lru_cache(1 << 16)
+def _short_groups(left: tuple[int, ...], right: tuple[int, ...]) -> list[tuple[int, int, int, int]] | None:
+    ends, last = list(accumulate(left)), list(accumulate(right))
+    return shared_groups(ends, last) if ends[-1] == last[-1] else None
+
+
+def word_groups(left: tuple[int, ...], right: tuple[int, ...]) -> list[tuple[int, int, int, int]] | None:
+    """The groups of a word from the bytes of its tokens, None if both aren't the same number.  Short words are
+    remembered, as many have tokens of the same sizes."""
+    return (_short_groups if len(left) + len(right) < 50 else _short_groups.__wrapped__)(left, right)
+
+
 @dataclass
 class Pair:
     """Two tokenizers side by side: the second puts a space before each text, so the first gets one too."""
-    bytes: ByteVocabulary
-    pieces: PieceModel
+    first: ByteVocabulary
+    second: PieceVocabulary
 
     def words(self, text: str | None) -> list[str]:
         return WORD_START.split(" " + text) if text else []
 
-    def encode(self, words: Sequence[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]] | None]:
-        """The ids of both for each word and where their tokens end; None if the tokens aren't the word's bytes."""
-        parts = [WORD.findall(w) for w in words]
-        self.pieces.learn(p for part in parts for p in part)
-        sizes, decoded, known = self.bytes.sizes, self.pieces.decoded, self.pieces.words
-        for word, part in zip(words, parts):
-            a = self.bytes.encoder.encode_ordinary(word)
-            b = memoryview(b"".join(map(known.__getitem__, part))).cast("i").tolist()
-            tokens = [decoded[i] for i in b]
-            same = b"".join(tokens) == word.encode("utf-8", "surrogatepass")
-            ends = list(accumulate(map(sizes.__getitem__, a)))
-            last = list(accumulate(map(len, tokens)))
-            yield (a, b, ends, last) if same and ends[-1] == last[-1] else None
-
-
-def aligned(pair: Pair, text: str | None) -> list[tuple[list[int], list[int]]] | None:
+    def encode(self, words: Sequence[str]) -> Iterator[tuple[list[int], list[int], list[tuple[int, int, int, int]] | None]]:
+        """The ids of both for each word and their groups, None if the tokens aren't the word's bytes."""
+        encode, left, right = self.first.encoder.encode_ordinary, self.first.sizes.__getitem__, self.second.sizes.__getitem__
+        for word, b in zip(words, self.second.encoder.encode([w[1:] for w in words], num_threads=1)):
+            a, b = encode(word), b or [self.second.space]
+            yield a, b, word_groups(tuple(map(left, a)), tuple(map(right, b)))
+
+
+def aligned(pair: Pair, text: str | None) -> list[tuple[list[int], list[int]]]:
     """The groups of a text, as ids of the first and of the second tokenizer."""
     out = []
-    for found in pair.encode(pair.words(text)):
-        if found is None:
+    for a, b, groups in pair.encode(pair.words(text)):
+        if groups is None:
             return []
-        a, b, ends, last = found
-        out += [(a[i:j], b[k:m]) for i, j, k, m in word_groups(ends, last)]
+        out += [(a[i:j], b[k:m]) for i, j, k, m in groups]
     return out
 
 
-def align_texts(docs: DataFrame, first: ByteVocabulary, second: PieceModel, text: str = "text") -> DataFrame:
+def align_texts(docs: DataFrame, first: ByteVocabulary, second: PieceVocabulary, text: str = "text") -> DataFrame:
     """``docs`` with its texts replaced by ``groups``: the smallest runs of tokens of both that cover the same bytes.
 
     Whole texts count.  Null and empty texts, and those that the tokens don't give back, have no groups."""
@@ -172,26 +192,21 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _word_links(pair: Pair, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """The links of some words, one word after the other; for each word its links, tokens of both kinds and groups;
     and its groups as text.  Words that the tokens don't give back have none."""
-    left, right, ends, last, texts, offset = [], [], [], [], [], 0
-    sizes = np.zeros((len(words), 4), np.int64)
-    for i, one in enumerate(pair.encode(words)):
-        if one is None:
+    left, right, texts, sizes = [], [], [], np.zeros((len(words), 4), np.int64)
+    for i, (a, b, groups) in enumerate(pair.encode(words)):
+        if groups is None:
             texts.append("")
             continue
-        a, b, x, y = one
-        cut = word_groups(x, y)
-        texts.append(";".join([f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in cut]))
-        sizes[i, 1:] = len(a), len(b), len(cut)
+        texts.append(";".join([f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups]))
+        sizes[i, 1:] = len(a), len(b), len(groups)
         left += a
         right += b
-        ends += [offset + e for e in x]
-        last += [offset + e for e in y]
-        offset += x[-1]
-    ends, last = np.array(ends, np.int64), np.array(last, np.int64)
+    left, right = np.array(left, np.int64), np.array(right, np.int64)
+    ends, last = np.cumsum(np.array(pair.first.sizes)[left]), np.cumsum(np.array(pair.second.sizes)[right])
     every = np.union1d(ends, last)  # between two ends lies the overlap of one token of each kind
     at = np.searchsorted(ends, every)
     sizes[:, 0] = np.bincount(np.repeat(np.arange(len(words)), sizes[:, 1])[at], minlength=len(words))
-    return np.array(left, np.int64)[at] << 32 | np.array(right, np.int64)[np.searchsorted(last, every)], sizes, texts
+    return left[at] << 32 | right[np.searchsorted(last, every)], sizes, texts
 
 
 def _batch(pair: Pair, texts: Sequence[str | None], blocks: int) -> _Batch:
@@ -246,7 +261,7 @@ def _count_links(rows: pd.DataFrame) -> pd.DataFrame:
                          "tokens": [None] * len(rows) + [tokens], "best": [None] * len(rows) + [best]}).astype({"batch": "Int64", "block": "Int64"})
 
 
-def link_support(docs: DataFrame, first: ByteVocabulary, second: PieceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def link_support(docs: DataFrame, first: ByteVocabulary, second: PieceVocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """How usual each text's token pairs are: one row per row of ``docs``.
 
     A pair of overlapping tokens is a link; its count is the number of texts that hold it.  Columns: ``key``, ``n_a`` and
@@ -311,4 +326,4 @@ def link_support(docs: DataFrame, first: ByteVocabulary, second: PieceModel, key
 def align_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two public vocabularies overlap in every document, and how usual its links are."""
     first = load_byte_pairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return link_support(read_table(spark, root, "documents"), first, load_pieces(default_model()))
+    return link_support(read_table(spark, root, "documents"), first, load_piece_vocabulary(default_model()))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from papyra.llm import alignment, pieces
+from papyra.llm import alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["The quick brown fox, jumps!", "the  quick\n\n  brown\tfox ", "  ", " ", "\n", None, "", "naïve café 日本語 🙂🙂 ▁ odd", "naïve café 日本語 🙂🙂 odd", "a" * 3000,
@@ -16,7 +16,7 @@ TEXTS = ["The quick brown fox, jumps!", "the  quick\n\n  brown\tfox ", "  ", " "
 
 @pytest.fixture(scope="module")
 def vocabularies():
-    return alignment.load_byte_pairs(f"{FOLDER}/byte_bpe_50k.json"), pieces.load_pieces(f"{FOLDER}/piece_bpe_32k.model")
+    return alignment.load_byte_pairs(f"{FOLDER}/byte_bpe_50k.json"), alignment.load_piece_vocabulary(f"{FOLDER}/piece_bpe_32k.model")
 
 
 def tokens(texts):
