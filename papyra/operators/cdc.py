@@ -81,6 +81,11 @@ def live(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).drop("deleted", "_order")
 
 
+def current(state: DataFrame) -> DataFrame:
+    """The live rows with their arrival order as ``version``."""
+    return state.where(~F.col("deleted")).drop("deleted").withColumnRenamed("_order", "version")
+
+
 def file_events(decoded: DataFrame) -> DataFrame:
     """Files topic events keyed by file id: upserts carry the whole after image."""
     d = decoded.where((F.col("topic") == FILES_TOPIC) & F.col("reason").isNull())
@@ -170,17 +175,6 @@ def company_state(decoded: DataFrame) -> DataFrame:
     return latest_state(company_events(decoded), "company_id", [f for f, _ in COMPANY_FIELDS])
 
 
-def merge_state(state: DataFrame | None, events_state: DataFrame, key: str) -> DataFrame:
-    """Combine stored state with a batch's state: per key the greater order wins."""
-    if state is None:
-        return events_state
-    both = state.unionByName(events_state)
-    fields = [c for c in both.columns if c not in (key, "_order")]
-    agg = both.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in fields], F.col("_order")),
-                                         F.col("_order")).alias("_last"))
-    return agg.select(key, "_last.*")
-
-
 # ---- jobs over a table folder -------------------------------------------------------------
 
 def decode_changes_job(spark, root: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Streaming jobs that keep search documents and a company mirror current from change feeds.
 
+State: each index is a table in hash buckets, so a small batch rewrites only the buckets in which it changes
+something, and only new documents are embedded.  With ``keywords`` the files' words also go to a stored inverted
+index, which answers ranked searches.
+
 Source: Kafka (``subscribe`` and ``startingOffsets=earliest``) or a folder of Parquet files with
 the same columns.  Each micro-batch is decoded, invalid messages are quarantined, each
 index's batch state (latest event per key) is embedded once per distinct text and merged with
@@ -16,6 +20,10 @@ from pyspark.sql import types as T
 
 from papyra.operators import cdc as C
 from papyra.operators.embed import embed_columns
+from papyra.operators.search import every_term, keyword_terms, logged_queries, rank_matches, term_scores
+from papyra.sources.tables import Tables
+from papyra.streaming.buckets import BucketedTable
+from papyra.streaming.inverted import InvertedIndex
 from papyra.streaming.store import VersionedTable
 
 CHANGES_SCHEMA = T.StructType([
@@ -51,13 +59,17 @@ def change_stream(spark: SparkSession, source: str, fmt: str = "parquet", topics
     return raw.where(F.col("topic").isin(*topics))
 
 
+FILE_TEXTS = {"title": 1.0, "content": 1.0}
+
+
 class SearchSync:
     """foreachBatch handler holding the file and query index state under ``state_root``."""
 
-    def __init__(self, spark: SparkSession, state_root: str, encoder=None):
-        self.files = VersionedTable(spark, f"{state_root}/files")
-        self.queries = VersionedTable(spark, f"{state_root}/queries")
-        self.quarantine_root = f"{state_root}/quarantine"
+    def __init__(self, spark: SparkSession, state_root: str, encoder=None, keywords: bool = False):
+        self.files = BucketedTable(spark, f"{state_root}/files", "id")
+        self.queries = BucketedTable(spark, f"{state_root}/queries", "id")
+        self.quarantine = VersionedTable(spark, f"{state_root}/quarantine")
+        self.terms = InvertedIndex(spark, f"{state_root}/file_terms", "id", FILE_TEXTS, "cjk", parts=8) if keywords else None
         self.encoder = encoder
 
     def _embedded(self, state: DataFrame, cols: dict) -> DataFrame:
@@ -68,15 +80,28 @@ class SearchSync:
             deleted = deleted.withColumn(out, F.lit(None).cast("array<float>"))
         return vec.unionByName(deleted)
 
+    def _apply(self, table: BucketedTable, state: DataFrame, cols: dict, terms: InvertedIndex | None = None) -> None:
+        news = table.news(state).persist()
+        try:
+            texts = C.current(news)
+            if terms and not texts.isEmpty():
+                terms.add(texts)  # first, as postings count only once the table holds their version
+            table.replace(self._embedded(news, cols))
+        finally:
+            news.unpersist()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch.  A batch that is repeated after a failure quarantines its messages once more, under the
+        same positions, and changes nothing else that is stored already."""
         decoded = C.decode(batch).persist()
         try:
             bad = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-            bad.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id:012d}")
-            files_batch = self._embedded(C.file_state(decoded), {"title": "vector_title", "content": "vector_content"})
-            self.files.append_version(C.merge_state(self.files.latest(), files_batch, "id"))
-            queries_batch = self._embedded(C.query_state(decoded), {"query": "query_vector"})
-            self.queries.append_version(C.merge_state(self.queries.latest(), queries_batch, "id"))
+            if not bad.isEmpty():
+                self.quarantine.append_version(bad)
+            self._apply(self.files, C.file_state(decoded), {"title": "vector_title", "content": "vector_content"}, self.terms)
+            self._apply(self.queries, C.query_state(decoded), {"query": "query_vector"})
+            if self.terms and self.terms.segments():
+                self.terms.merge(C.current(self.files.latest()))
         finally:
             decoded.unpersist()
 
@@ -104,12 +129,12 @@ class SearchSync:
 
 
 def start_search_sync(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
-                      encoder=None, processing_time: str | None = "1 second", available_now: bool = False):
+                      encoder=None, processing_time: str | None = "1 second", available_now: bool = False, keywords: bool = False):
     """Start the search-index sync; returns (StreamingQuery, SearchSync).
 
     ``processing_time`` is how often the source is asked whether a batch is due.
     """
-    sink = SearchSync(spark, state_root, encoder)
+    sink = SearchSync(spark, state_root, encoder, keywords)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,14 +147,13 @@ class CompanyMirror:
     """foreachBatch handler keeping the company mirror and its own outgoing change feed."""
 
     def __init__(self, spark: SparkSession, state_root: str):
-        self.table = VersionedTable(spark, f"{state_root}/mirror")
-        self.feed_root = f"{state_root}/feed"
+        self.table = BucketedTable(spark, f"{state_root}/mirror", "company_id")
+        self.feed = VersionedTable(spark, f"{state_root}/feed")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = C.decode(batch.where(F.col("topic") == C.COMPANIES_TOPIC)).persist()
         try:
-            events = C.company_state(decoded)
-            self.table.append_version(C.merge_state(self.table.latest(), events, "company_id"))
+            self.table.replace(self.table.news(C.company_state(decoded)))
             valid = decoded.where(F.col("reason").isNull())
             ups = valid.where(F.col("kind") == "upsert").select(
                 "timestamp", "partition", "offset", F.col("key"),
@@ -139,7 +163,7 @@ class CompanyMirror:
             tombstones = batch.where((F.col("topic") == C.COMPANIES_TOPIC) & F.col("value").isNull()).select(
                 "timestamp", "partition", "offset", "key", F.col("value"))
             feed = ups.unionByName(dels).unionByName(tombstones)
-            feed.write.mode("overwrite").parquet(f"{self.feed_root}/batch={batch_id:012d}")
+            self.feed.append_version(feed)  # a repeated batch passes its messages on again, as a broker would
         finally:
             decoded.unpersist()
 
@@ -159,6 +183,18 @@ def start_company_mirror(spark: SparkSession, stream: DataFrame, state_root: str
     return writer.start(), sink
 
 
+def search_files(logs: DataFrame, sync: SearchSync, k: int = 10, page: int = 1) -> DataFrame:
+    """Every logged file search over the files that ``sync`` (with ``keywords``) holds now: one page of ``k`` hits with
+    the number of all matches.  A file matches when each term of the keyword is in its title or content."""
+    queries = logged_queries(logs, "files")
+    terms = keyword_terms(queries, "cjk").where(F.col("term") != "undefined")
+    if not sync.terms.segments():
+        none = queries.select("keyword", F.lit(None).cast("bigint").alias("id"), F.lit(0.0).alias("score")).limit(0)
+        return rank_matches(queries, none, "id", k, page).withColumnRenamed("id", "file_id")
+    postings = sync.terms.postings(C.current(sync.files.latest()), terms)
+    return rank_matches(queries, every_term(terms, term_scores(terms, postings, "id", FILE_TEXTS), "id"), "id", k, page).withColumnRenamed("id", "file_id")
+
+
 # ---- jobs over a table folder -------------------------------------------------------------
 
 def land_as_files(changes: DataFrame, folder: str, files: int = 4) -> str:
@@ -181,6 +217,17 @@ def cdc_search_sync_job(spark: SparkSession, root: str) -> DataFrame:
     return sink.documents()
 
 
+def synced_file_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the file index from the whole change table as a stream, then answer the logged file searches from it."""
+    from papyra.session import scratch_path
+    t, work = Tables(spark, root), scratch_path(spark, "synced-file-search")
+    source = land_as_files(t.changes, f"{work}/landed")
+    query, sink = start_search_sync(spark, change_stream(spark, source, max_per_trigger=1), f"{work}/state", f"{work}/checkpoint",
+                                    available_now=True, keywords=True)
+    query.awaitTermination()
+    return search_files(t.logs, sink)
+
+
 def company_table_mirror_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the company mirror over the whole change table as a stream; returns the mirror."""
     from papyra.session import scratch_path

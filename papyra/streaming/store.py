@@ -18,10 +18,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for folders that the caller wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """``keep``: how many of the newest versions stay; older ones go if this object wrote them.  None keeps all."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self.made: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
@@ -49,3 +59,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+        if self.keep:
+            self.made = sorted({*self.made, version})
+            while self.made[0] <= version - self.keep:
+                remove_folder(self.spark, self.path(self.made.pop(0)))
