@@ -1,8 +1,7 @@
 """Daily file ingestion: copy admitted landed files to object keys and upsert the catalogue.
 
 Copies run on the executors (``mapInPandas`` over the manifest), each file streamed in 8 MB
-chunks to a temporary name and renamed into place; a failed copy removes its own partial file
-and yields a failure row, so it gets no catalogue row.  Landed names that differ only in case share
+chunks, read back and verified; a failed copy leaves no object and yields a failure row, so it gets no catalogue row.  Landed names that differ only in case share
 an object key; the newest of them is copied.  Files whose post has no forum user go
 to a rejects output.  The catalogue is a versioned folder: the load reads the newest version
 and writes the next.
@@ -10,8 +9,6 @@ and writes the next.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,44 +16,33 @@ from pyspark.sql import types as T
 from papyra.operators.ingest import (DEFAULT_SINCE, catalog_rows, ingest_manifest, newest_per_object, platform_users,
                                      upsert_catalog, upsert_users)
 from papyra.plans.runlog import RunLog
-from papyra.session import local_path, scratch_path
+from papyra.session import scratch_path, ship_package
 from papyra.sources.layers import write_layer
+from papyra.sources.objects import ObjectStore
 from papyra.sources.tables import Tables
 from papyra.streaming.store import VersionedTable
 
-CHUNK = 8 * 1024 * 1024
-
 
 def copy_objects(rows: DataFrame, landing_dir: str, object_root: str) -> DataFrame:
-    """Copy each row's ``filename`` to ``object_root/file_path.file_type``; adds ``copied``/``error``."""
-    src_root, dst_root = local_path(landing_dir), local_path(object_root)
+    """Copy each row's ``filename`` to ``object_root/file_path.file_type``; adds ``copied``/``error``.
+
+    Both are addresses: folders that every executor reaches, or ``s3://``, ``gs://`` and ``hdfs://`` stores."""
     schema = T.StructType(rows.schema.fields + [T.StructField("copied", T.BooleanType()),
                                                  T.StructField("error", T.StringType())])
 
     def copy(batches):
+        landed, objects = ObjectStore(landing_dir, plain=True), ObjectStore(object_root, plain=True)
         for pdf in batches:
-            ok, err = [], []
+            errors = []
             for name, path, ftype in zip(pdf["filename"], pdf["file_path"], pdf["file_type"]):
-                dst = os.path.join(dst_root, f"{path}.{ftype}")
-                tmp = f"{dst}.part-{os.getpid()}"
                 try:
-                    os.makedirs(os.path.dirname(dst), exist_ok=True)
-                    with open(os.path.join(src_root, name), "rb") as fin, open(tmp, "wb") as fout:
-                        while True:
-                            buf = fin.read(CHUNK)
-                            if not buf:
-                                break
-                            fout.write(buf)
-                    os.replace(tmp, dst)
-                    ok.append(True)
-                    err.append(None)
+                    objects.write(f"{path}.{ftype}", landed.read(name))
+                    errors.append(None)
                 except OSError as e:
-                    if os.path.exists(tmp):
-                        os.remove(tmp)
-                    ok.append(False)
-                    err.append(f"{type(e).__name__}: {e}")
-            yield pdf.assign(copied=ok, error=err)
+                    errors.append(f"{type(e).__name__}: {e}")
+            yield pdf.assign(copied=[e is None for e in errors], error=errors)
 
+    ship_package(rows.sparkSession)
     return rows.mapInPandas(copy, schema)
 
 

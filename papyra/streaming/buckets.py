@@ -16,7 +16,7 @@ from papyra.streaming.store import VersionedTable, remove_folder
 class BucketedTable:
     """Rows with a unique ``key``, a boolean ``deleted`` and their arrival ``_order``; the greater order wins."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
         self.spark, self.key, self.data = spark, key, f"{root.rstrip('/')}/data"
         self.manifest = VersionedTable(spark, f"{root.rstrip('/')}/manifest", keep=2)
         self.buckets = buckets
