@@ -25,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_blocks(texts: Sequence[str], limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Cut a batch into ranges of about ``limit`` characters (one text at least), so that the arrays
     made from a range stay small whatever the lengths of the texts."""

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papyra.llm.common import read_table, text_blocks, with_results
+from papyra.llm.common import read_table, text_blocks, unused, with_results
 
 GRAM = 8
 PASSAGE = 100
@@ -212,8 +212,9 @@ def _indexes(benchmark: DataFrame, edits: float) -> Iterator[Broadcast[PassageIn
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", edits: float = EDITS) -> DataFrame:
     """``docs`` without the rows in which ``contaminated`` finds a benchmark passage."""
+    clean = unused(docs, "clean")
     for index in _indexes(benchmark, edits):
-        docs = with_results(docs, text, lambda texts, index=index: [[not f for f in find_passages(texts, index.value)]], "_clean boolean", keep=True).where("_clean").drop("_clean")
+        docs = with_results(docs, text, lambda texts, index=index: [[not f for f in find_passages(texts, index.value)]], f"{clean} boolean", keep=True).where(F.col(clean)).drop(clean)
     return docs
 
 

@@ -40,7 +40,10 @@ def letter_profiles(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray
     rows, known = np.zeros((len(texts), WIDTH), np.float32), np.zeros(len(texts), bool)
     for a, b in text_blocks(texts):
         codes = np.frombuffer("".join(f"\0{t}\0" for t in texts[a:b]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        letters = np.where(codes < 0x10000, _letters()[np.minimum(codes, 0xFFFF)], codes)
+        letters = _letters()[np.minimum(codes, 0xFFFF)]
+        if len(high := np.flatnonzero(codes > 0xFFFF)):
+            found, at = np.unique(codes[high], return_inverse=True)
+            letters[high] = np.array([ord(chr(c).lower()) if chr(c).isalpha() else 0 for c in found.tolist()], np.uint32)[at]
         owner = np.repeat(np.arange(b - a), [len(t) + 2 for t in texts[a:b]])
         known[a:b] = np.bincount(owner, letters > 0, b - a) > 0
         keep = np.ones(len(letters), bool)
@@ -111,7 +114,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", f
     sample = labelled.sampleBy("lang", {name: min(1.0, per_language / n) for name, n in counts.items()}, seed=11)
     family = F.coalesce(*(F.when(F.col("lang") == name, families.get(name, name)) for name in counts)) if counts else F.lit(None)
     profiles = (with_results(sample, "text", lambda texts: [list(letter_profiles(texts)[0])], "profile array<float>")
-                .select("lang", family.alias("family"), array_to_vector("profile").alias("features")).coalesce(4).persist())
+                .select("lang", family.alias("family"), array_to_vector("profile").alias("features")).repartition(4).persist())  # sampled first, so that all tasks read the table
     groups: dict[str, list[str]] = {}
     for name in sorted(counts):
         groups.setdefault(families.get(name, name), []).append(name)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papyra.llm.common import read_table, text_blocks, with_results
+from papyra.llm.common import read_table, text_blocks, unused, with_results
 from papyra.llm.shingles import mix, words
 
 FEATURES = ("log_bytes", "word_bytes", "upper", "digits", "marks", "symbols", "lines", "distinct_words", "same_as_before", "distinct_lines", "long_words")
@@ -154,10 +154,11 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") ->
 
 
 def good_documents(docs: DataFrame, model: AdditiveModel, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``least`` or more."""
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    score = unused(docs, "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    scored = with_results(docs, text, lambda texts: [sent.value.scores(text_features(texts))], "_score double", keep=True)
-    return scored.where(F.col("_score") >= least).drop("_score")
+    scored = with_results(docs, text, lambda texts: [sent.value.scores(text_features(texts))], f"{score} double", keep=True)
+    return scored.where(F.col(score) >= least).drop(score)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20_000) -> DataFrame:

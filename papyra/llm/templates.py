@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from papyra.llm.common import byte_slices, read_table, stored
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^>"'])*/>"""
+                    r"""|<(script|style|noscript|template|svg|textarea|select|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[/!?a-z][^>]*>""", re.IGNORECASE | re.DOTALL)
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?$")  # articles of one host may well share their headings
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -223,7 +225,7 @@ def _main_text(blocks: list[tuple[str, str]], main: str | None, template: set[in
     for path, text in blocks:
         line += not path.startswith("+")
         lines.append((path, text, line))
-    lines = [b for b in lines if _sum(b[1]) not in template] or lines
+    lines = [b for b in lines if _sum(b[1]) not in template or HEADING.search(b[0]) and _place(b[0])[0]] or lines
     lines = [lines[i] for i in main_blocks([b[:2] for b in lines])]
     kept = [b for b in lines if _place(b[0])[0]]
     if 2 * sum(len(b[1]) for b in kept) < sum(len(b[1]) for b in lines):
