@@ -53,9 +53,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(vs[-1]))
 
-    def append_version(self, df: DataFrame) -> None:
-        """Write ``df`` as the newest version, whatever the number of the batch that it comes from."""
-        self.write(df, max(self.versions(), default=-1) + 1)
+    def read(self, version: int) -> DataFrame:
+        """The rows of one version, whatever came after it."""
+        if version not in self.versions():
+            raise ValueError(f"{self.root} has no complete version {version}")
+        return self.spark.read.parquet(self.path(version))
+
+    def append_version(self, df: DataFrame) -> int:
+        """Write ``df`` as the newest version, whatever the number of the batch that it comes from; its number."""
+        version = max(self.versions(), default=-1) + 1
+        self.write(df, version)
+        return version
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
