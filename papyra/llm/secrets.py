@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from math import log2
 
@@ -20,27 +21,34 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Fewer kinds of characters give random strings less entropy, so keys of one case have a lower mark.  Those that
 #: stand alone come before the strings of all characters, so a path around a key stays; those glued to other letters come last.
 CLASSES = (
-    (re.compile(r"[0-9A-Fa-f]{20,}"), 3.3),
+    (re.compile(r"[0-9A-Fa-f]{20,}"), 3.0),
     (re.compile(r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
     (re.compile(r"(?<![a-z0-9])[a-z0-9]{20,}|(?<![A-Z0-9])[A-Z0-9]{20,}"), 3.4),
 )
 WINDOW = 20
+#: Where digits meet letters or a capital follows a small letter.  Words, paths and dates have few such places.
+JOINT = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])")
+LEAST_JOINTS = 3
 
-#: Strings of high entropy that are no secrets: UUIDs, alphabets and digits in order, documentation samples.
+#: What has high entropy but is no secret: UUIDs, alphabets and digits in order, documentation samples.  A pattern
+#: takes out of a string what it matches; one that begins with ``\A.*`` and ends with ``.*`` takes out the whole string.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"(?i:.*(abcdefgh|ijklmnop|qrstuvwx|example).*)",
+    r"(?i:\A.*(abcdefgh|ijklmnop|qrstuvwx|example).*)",
     r"(0123456789|1234567890)+[0-9]*",
 )
 _TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
-def random_span(string: str, bits: float, window: int = WINDOW) -> tuple[int, int] | None:
-    """From the first to the last window of ``string`` that holds letters and digits and has at least
-    ``bits`` of Shannon entropy a character.  Each step updates the counts of two characters."""
+def random_span(string: str, bits: float, window: int = WINDOW, joints: int = 0) -> tuple[int, int] | None:
+    """From the first to the last window of ``string`` that holds letters, digits and ``joints`` places of ``JOINT``,
+    and has at least ``bits`` of Shannon entropy a character.  Each step updates the counts of two characters."""
     counts: dict[str, int] = {}
-    terms, digits, letters, first, last = 0.0, 0, 0, None, 0
+    places = {m.start() for m in JOINT.finditer(string)} if joints else ()
+    if len(places) < joints:
+        return None
+    terms, digits, letters, joined, first, last = 0.0, 0, 0, 0, None, 0
     most = window * (log2(window) - bits)
     for i, new in enumerate(string):
         n = counts.get(new, 0)
@@ -48,6 +56,7 @@ def random_span(string: str, bits: float, window: int = WINDOW) -> tuple[int, in
         terms += _TERMS[n + 1] - _TERMS[n]
         digits += new.isdigit()
         letters += new.isalpha()
+        joined += (i in places) - (i - window + 1 in places)
         if i >= window:
             old = string[i - window]
             n = counts[old]
@@ -55,15 +64,25 @@ def random_span(string: str, bits: float, window: int = WINDOW) -> tuple[int, in
             terms += _TERMS[n - 1] - _TERMS[n]
             digits -= old.isdigit()
             letters -= old.isalpha()
-        if i >= window - 1 and terms <= most and digits and letters:
+        if i >= window - 1 and terms <= most and digits and letters and joined >= joints:
             first = i - window + 1 if first is None else first
             last = i + 1
     return None if first is None else (first, last)
 
 
-def _uncovered(start: int, end: int, spans: Sequence[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """The parts of a range that lie in none of ``spans``."""
-    for a, b in sorted((a, b) for a, _, b in spans if a < end and b > start):
+def _merged(spans: Sequence[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The ranges that ``(start, kind, end)`` spans cover, in order and apart from each other."""
+    ranges: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if ranges and start <= ranges[-1][1]:
+            start, end = ranges[-1][0], max(end, ranges.pop()[1])
+        ranges.append((start, end))
+    return ranges
+
+
+def _uncovered(start: int, end: int, ranges: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range that lie in none of ``ranges``."""
+    for a, b in sorted(ranges):
         if a > start:
             yield start, a
         start = max(start, b)
@@ -74,16 +93,20 @@ def _uncovered(start: int, end: int, spans: Sequence[tuple[int, int, int]]) -> I
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` in code points, in order; ``kind`` is a place in ``KINDS``.
 
-    Credential formats are found leftmost first and never suppressed.  Of the strings that ``allowed``
-    doesn't match, what lies outside other spans becomes a span as a whole once one window looks random."""
+    Credential formats are found leftmost first and never suppressed.  Of other strings, each part outside these spans
+    and the matches of ``allowed`` becomes a span as a whole once one window looks random."""
     text = text or ""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for strings, bits in CLASSES:
+        covered = _merged(found)
+        starts, ends = [a for a, _ in covered], [b for _, b in covered]
         for m in strings.finditer(text):
-            if random_span(m[0], bits) and not allowed.fullmatch(m[0]):
-                found += [(a, 3, b) for a, b in list(_uncovered(*m.span(), found)) if random_span(text[a:b], bits)]
+            start, end = m.span()
+            known = covered[bisect_right(ends, start):bisect_left(starts, end)]
+            known += [(start + x.start(), start + x.end()) for x in allowed.finditer(m[0])]
+            found += [(a, 3, b) for a, b in _uncovered(start, end, known) if b - a >= WINDOW and random_span(text[a:b], bits, joints=LEAST_JOINTS)]
     return sorted(found)
 
 
