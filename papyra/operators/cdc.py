@@ -157,18 +157,32 @@ COMPANY_FIELDS = [("name", "string"), ("capital", "bigint"), ("phone", "string")
 
 
 def company_events(decoded: DataFrame) -> DataFrame:
+    """Company topic events keyed by company id; a delete has no fields."""
+    return company_images(decoded).select(*ORDER, "deleted", "company_id", *[F.try_variant_get(F.col("after"), f"$.{f}", t).alias(f) for f, t in COMPANY_FIELDS])
+
+
+def company_images(decoded: DataFrame) -> DataFrame:
+    """Company topic events with the whole ``after`` image of an upsert."""
     d = decoded.where((F.col("topic") == COMPANIES_TOPIC) & F.col("reason").isNull())
-    ups = d.where(F.col("kind") == "upsert").select(
-        *ORDER, F.lit(False).alias("deleted"), J.get_str(F.col("after"), "$.company_id").alias("company_id"),
-        *[F.try_variant_get(F.col("after"), f"$.{f}", t).alias(f) for f, t in COMPANY_FIELDS])
+    deleted = F.col("kind") == "delete"
     key_id = J.get_str(J.parse(F.col("key").cast("string")), "$.company_id")
-    before_id = J.get_str(F.col("before"), "$.company_id")
-    dels = d.where(F.col("kind") == "delete").select(
-        *ORDER, F.lit(True).alias("deleted"),
-        F.when(F.col("before").isNull() | F.is_variant_null(F.col("before")), key_id).otherwise(before_id)
-         .alias("company_id"),
-        *[F.lit(None).cast(t).alias(f) for f, t in COMPANY_FIELDS])
-    return ups.unionByName(dels).where(F.col("company_id").isNotNull())
+    gone = F.when(F.col("before").isNull() | F.is_variant_null(F.col("before")), key_id).otherwise(J.get_str(F.col("before"), "$.company_id"))
+    return d.select(*ORDER, deleted.alias("deleted"), F.when(deleted, gone).otherwise(J.get_str(F.col("after"), "$.company_id")).alias("company_id"),
+                    F.when(~deleted, F.col("after")).alias("after")).where(F.col("company_id").isNotNull())
+
+
+def merge_fields(table: DataFrame, images: DataFrame, key: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """``table`` (key and ``fields``) after all changes, field by field: an upsert sets what its image carries, nulls
+    included, and keeps the rest; a delete removes the row, and a later upsert begins an empty one.
+
+    Changes are reduced to one row per key before the join: the last delete, and the last value of every field."""
+    at = _order()
+    carried = [F.max_by(F.struct(F.try_variant_get(F.col("after"), f"$.{f}", t).alias("value"), at.alias("at")),
+                        F.when(J.get_variant(F.col("after"), f"$.{f}").isNotNull(), at)).alias(f"_new_{f}") for f, t in fields]
+    last = images.groupBy(key).agg(F.max(F.when(F.col("deleted"), at)).alias("_gone"), F.max(F.when(~F.col("deleted"), at)).alias("_put"), *carried)
+    since = lambda c: F.col(c).isNotNull() & (F.col("_gone").isNull() | (F.col(c) > F.col("_gone")))
+    rows = table.select(key, *[f for f, _ in fields]).join(last, key, "full").where(since("_put") | F.col("_gone").isNull())
+    return rows.select(key, *[F.when(since(f"_new_{f}.at"), F.col(f"_new_{f}.value")).when(F.col("_gone").isNull(), F.col(f)).alias(f) for f, _ in fields])
 
 
 def company_state(decoded: DataFrame) -> DataFrame:
