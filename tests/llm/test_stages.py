@@ -30,6 +30,16 @@ def test_filters_keep_columns_named_like_their_own(spark):
     assert decontaminate.without_passages(docs, bench.limit(0)).collect() == docs.collect()
 
 
+def test_lines_shared_across_the_benchmark_remove_no_documents(spark, monkeypatch):
+    # items and documents made up for the test; small blocks, so that no block holds ten of the items
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 500)
+    line = "Read the passage below and choose the best answer to the question that follows."
+    own = [" ".join(f"{w}{i * 7 % 13}{w}" for w in ("river", "stone", "cloud", "grain", "metal", "paper", "glass", "honey", "amber")) for i in range(12)]
+    bench = spark.createDataFrame([(i, f"{line} {text}") for i, text in enumerate(own)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"My teacher wrote: {line} Then we went home."), (2, f"They say {own[5]} and more")], "doc_id long, text string")
+    assert [r.doc_id for r in decontaminate.without_passages(docs, bench).collect()] == [1]
+
+
 def test_emoji_are_no_letters():
     assert languages.letter_profiles(["🙂🙂 12", "𝐀", "𐐀", "é", None])[1].tolist() == [False, True, True, True, False]
 
