@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from papyra.operators import cdc as C
 from papyra.operators.embed import embed_columns
-from papyra.operators.search import every_term, keyword_terms, logged_queries, rank_matches, term_scores
+from papyra.operators.search import answer_queries, as_clauses, keyword_terms, logged_queries, numbered_terms, term_scores
+from papyra.session import checkpointed
 from papyra.sources.tables import Tables
 from papyra.streaming.buckets import BucketedTable
 from papyra.streaming.inverted import InvertedIndex
@@ -189,10 +190,11 @@ def search_files(logs: DataFrame, sync: SearchSync, k: int = 10, page: int = 1)
     queries = logged_queries(logs, "files")
     terms = keyword_terms(queries, "cjk").where(F.col("term") != "undefined")
     if not sync.terms.segments():
-        none = queries.select("keyword", F.lit(None).cast("bigint").alias("id"), F.lit(0.0).alias("score")).limit(0)
-        return rank_matches(queries, none, "id", k, page).withColumnRenamed("id", "file_id")
-    postings = sync.terms.postings(C.current(sync.files.latest()), terms)
-    return rank_matches(queries, every_term(terms, term_scores(terms, postings, "id", FILE_TEXTS), "id"), "id", k, page).withColumnRenamed("id", "file_id")
+        return queries.select("query_id", F.lit(0).cast("bigint").alias("total_hits"), F.lit(None).cast("int").alias("rank"),
+                              F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("double").alias("score"))
+    terms = checkpointed(numbered_terms(terms))
+    hits = term_scores(terms, sync.terms.postings(C.current(sync.files.latest()), terms), "id", FILE_TEXTS)
+    return answer_queries(queries, as_clauses(terms), hits, "id", k, page).withColumnRenamed("id", "file_id")
 
 
 # ---- jobs over a table folder -------------------------------------------------------------
