@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from papyra.operators import matching as M
 from papyra.operators.ranking import sequential_ids
+from papyra.operators.search import search_companies
 
 
 def brute_force(keywords, parts, k):
@@ -50,3 +51,12 @@ def test_numbers_are_unique_after_a_shuffle(spark):
     words = spark.range(40000, numPartitions=16).select(F.sha1(F.col("id").cast("string")).alias("word")).repartition(16, "word")
     ids = sequential_ids(words, ["word"], 0, num_partitions=12).select("id")
     assert ids.distinct().count() == 40000
+
+
+def test_a_company_named_like_the_keyword_comes_first(spark):
+    logs = spark.createDataFrame([(1, "full_search", '{"index": "companies", "search_query": ["東海"]}')], "id bigint, action string, details string")
+    names = ["東海東海", "海東", "東海", "東海"]
+    companies = spark.createDataFrame([(f"c{i}", n, "x", "x", "x") for i, n in enumerate(names)], "company_id string, name string, category string, tax_items string, business_codes string")
+    got = search_companies(logs, companies, k=3).orderBy("rank").collect()
+    assert [(r.total_hits, r["rank"], r.company_id) for r in got] == [(4, 1, "c2"), (4, 2, "c3"), (4, 3, "c0")]
+    assert got[0].score == got[1].score > got[2].score
