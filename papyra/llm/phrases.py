@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from papyra.llm.common import read_table, stored, text_blocks
+from papyra.llm.common import byte_slices, read_table, stored, text_blocks
 from papyra.llm.shingles import mix, run_hashes
 
 BUDGET = 1_000_000  # suffixes in a group
-BATCH_WORDS = 1 << 21
+BATCH_WORDS = 1 << 20
 BUCKETS = 1 << 20
 NO_LANG = "und"
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: space, 2: end of a piece
@@ -51,9 +51,9 @@ def read_words(texts: Sequence[str | None], langs: Sequence[str | None]) -> tupl
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in byte_slices(batches, "text"):
         texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-        for a, b in text_blocks([t or "" for t in texts], 1 << 21):
+        for a, b in text_blocks([t or "" for t in texts]):
             names, _, raw, starts, ends, owner = read_words(texts[a:b], langs[a:b])
             names, first, counts = np.unique(names, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([
@@ -95,35 +95,39 @@ class _Groups:
 
 def _suffixes(groups):
     """Trees of each batch's suffixes, one row for each group.  Words known to be rare end a suffix."""
-    def pack(first: list, second: list, third: list) -> Iterator[pa.RecordBatch]:
-        a, b, c = (np.concatenate(x) for x in (first, second, third))
-        owner = groups.value.of(a, b, c)
-        order = np.argsort(owner, kind="stable")
-        owner, a, b, c = owner[order], a[order], b[order], c[order]
+    def pack(held: tuple[list, ...]) -> Iterator[pa.RecordBatch]:
+        order, columns = None, []
+        for part in held:  # one column after the other, so that few copies are held at once
+            column = np.concatenate(part)
+            part.clear()
+            order = np.argsort(column, kind="stable") if order is None else order
+            columns.append(column[order])
+        owner, a, b, c = columns
         cuts = np.flatnonzero(np.diff(owner)) + 1
-        rows = [(int(owner[i]), *_packed(_tree(a[i:j], b[i:j], c[i:j]))) for i, j in zip([0, *cuts], [*cuts, len(owner)]) if i < j]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), TREES_ARROW)], schema=TREES_ARROW)
+        for i, j in zip([0, *cuts], [*cuts, len(owner)]):
+            if i < j:
+                row = (int(owner[i]), *_packed(_tree(a[i:j], b[i:j], c[i:j])))
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, TREES_ARROW)], schema=TREES_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = ([], [], []), 0
-        for batch in batches:
+        held, size = ([], [], [], []), 0
+        for batch in byte_slices(batches, "text"):
             texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for i, j in text_blocks([t or "" for t in texts], 1 << 21):
+            for i, j in text_blocks([t or "" for t in texts]):
                 names, joins, *_ = read_words(texts[i:j], langs[i:j])
                 known = groups.value.known[(names % np.uint64(BUCKETS)).astype(np.int64)]
                 follows = np.append(joins[1:] & known[1:] & known[:-1], [False, False]) if len(names) else np.zeros(2, bool)
                 at = np.flatnonzero(follows)
                 second = names[at + 1]
                 third = np.where(follows[at + 1], np.append(names, np.uint64(0))[at + 2], np.uint64(0))
-                for part, values in zip(held, (names[at], second, third)):
+                for part, values in zip(held, (groups.value.of(names[at], second, third), names[at], second, third)):
                     part.append(values)
                 size += len(at)
                 if size >= BATCH_WORDS:
-                    yield from pack(*held)
-                    held, size = ([], [], []), 0
+                    yield from pack(held)
+                    size = 0
         if size:
-            yield from pack(*held)
+            yield from pack(held)
     return run
 
 

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from papyra.llm import phrases
@@ -43,3 +47,18 @@ def test_phrases_match_brute_force(spark, budget):
 
 def test_no_texts_give_no_phrases(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_memory_of_a_task_does_not_follow_the_size_of_its_batches():
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(8000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["en"] * len(texts))], names=["text", "lang"])
+    groups = SimpleNamespace(value=phrases._Groups(np.full(phrases.BUCKETS, 3), phrases.BUDGET))
+    tracemalloc.start()
+    try:
+        made = sum(b.num_rows for b in phrases._suffixes(groups)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+    assert made and peak < 200, f"{peak} MB"
