@@ -60,3 +60,8 @@ def test_a_company_named_like_the_keyword_comes_first(spark):
     got = search_companies(logs, companies, k=3).orderBy("rank").collect()
     assert [(r.total_hits, r["rank"], r.company_id) for r in got] == [(4, 1, "c2"), (4, 2, "c3"), (4, 3, "c0")]
     assert got[0].score == got[1].score > got[2].score
+
+
+def test_few_matches_are_sent_to_few_blocks():
+    assert M.block_numbers(1000, 1000) == (4, 4)
+    assert M.block_numbers(10 * M.BLOCK_HITS, 2 * M.BLOCK_SETS) == (10, 2)

@@ -91,3 +91,20 @@ def test_company_pages_continue_the_ranking(spark, sf001):
     assert {r.query_id: r.total_hits for r in second} == totals
     short = {q for q, t in totals.items() if t <= 10}
     assert all(r.rank is None for r in second if r.query_id in short)
+
+
+def test_logged_queries_are_read_once(spark):
+    details = '{"index": "papers", "search_query": ["made up"]}'  # made up for this test
+    logs = spark.createDataFrame([(1, "full_search", details), (1, "full_search", details), (2, "full_search", "{"), (3, "login", details)],
+                                 "id long, action string, details string")
+    queries = S.logged_queries(logs, "papers")
+    assert [tuple(r) for r in queries.collect()] == [(1, "made up")]
+    assert "Aggregate" not in queries._jdf.queryExecution().executedPlan().toString()
+
+
+def test_postings_of_wanted_terms_equal_those_of_all(spark):
+    docs = spark.createDataFrame([(1, "red fox", "fox fox"), (2, "red hen", None), (3, "", "hen")], "doc int, title string, body string")
+    every = S.build_postings(docs, "doc", ["title", "body"])
+    wanted = spark.createDataFrame([("fox",), ("hen",), ("fox",)], "term string")
+    got = S.build_postings(docs, "doc", ["title", "body"], wanted=wanted)
+    assert sorted(got.collect()) == sorted(every.where("term in ('fox', 'hen')").collect())
