@@ -35,6 +35,22 @@ def test_near_vectors_match_brute_force(spark):
     assert got == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(60)} | {100 + i: (0, 100 + i) for i in range(6)}
 
 
+def test_near_vectors_of_several_tiles_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAST_ROWS", 40)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.standard_normal((40, 64)), 6, axis=0) + 0.17 * rng.standard_normal((240, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert 0 < links.sum() < 240 * 5 and got == dict(enumerate(links.tolist()))
+
+
+def test_vectors_are_sent_once_for_each_tile_whatever_their_length(spark):
+    single = spark.range(20_000).selectExpr("id as first", "1L as copies", "array_repeat(float(id), 64) as embedding")
+    assert near_vectors._tiled(single).count() == near_vectors.LEAST_TILES * 20_000
+
+
 def test_shards_have_gapless_slots_and_grow_in_place(spark):
     from pyspark.sql import functions as F
     docs = spark.range(3000).withColumn("id", F.when(F.col("id") % 3 > 0, F.col("id"))).repartition(5)
